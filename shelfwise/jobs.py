@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import approx as A
 from shelfwise.operators import extract as X
+from shelfwise.operators import graph as G
 from shelfwise.operators import lookup as L
 from shelfwise.operators import normalize as N
 from shelfwise.operators import quality as Q
@@ -252,3 +254,44 @@ def top_categories_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFra
 def top_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = load_catalog(spark, data_dir)
     return R.top_reviewers_by_group(cat.products, cat.reviews)
+
+
+# Graph -----------------------------------------------------------------------
+
+
+def category_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.category_ancestor_closure(load_catalog(spark, data_dir).category_hierarchy)
+
+
+def category_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = load_catalog(spark, data_dir)
+    return G.category_depth(cat.categories, cat.category_hierarchy)
+
+
+def category_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = load_catalog(spark, data_dir)
+    return G.category_subtree_totals(
+        cat.categories, cat.category_hierarchy, cat.product_category, cat.reviews
+    )
+
+
+def similar_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.similar_product_components(load_catalog(spark, data_dir).related_products)
+
+
+# Approximate per-group statistics ---------------------------------------------
+
+
+def approx_distinct_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = load_catalog(spark, data_dir)
+    return A.approx_distinct_reviewers_by_group(cat.products, cat.reviews)
+
+
+def approx_helpful_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = load_catalog(spark, data_dir)
+    return A.approx_helpful_quantiles_by_group(cat.products, cat.reviews)
+
+
+def approx_top_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = load_catalog(spark, data_dir)
+    return A.approx_top_reviewers_by_group(cat.products, cat.reviews)

@@ -256,13 +256,19 @@ def top_categories_by_helpfulness(
     )
 
 
-def top_reviewers_by_group(products: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
+def top_reviewers_by_group(
+    products: DataFrame, reviews: DataFrame, k: int = 10, count_col: str | None = None
+) -> DataFrame:
     """The ``k`` customers with the most review rows per product group.
 
     Reviews are counted per (product, customer) before the join to products,
-    then per (group, customer); ties go to the smaller customer id.
+    then per (group, customer); ties go to the smaller customer id. With
+    ``count_col``, ``reviews`` already holds one count per (product, customer).
     """
-    per_product = reviews.groupBy("product_asin", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    if count_col is None:
+        per_product = reviews.groupBy("product_asin", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        per_product = reviews.select("product_asin", "customer_id", F.col(count_col).alias("_n"))
     groups = products.where(F.col("group_name").isNotNull()).select(
         F.col("asin").alias("product_asin"), "group_name"
     )
