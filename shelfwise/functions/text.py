@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's ``str.strip()`` and ``str.isspace()`` define it:
-# ASCII controls tab..carriage return, the four separators U+001C-U+001F,
-# space, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F,
-# U+205F and U+3000 (ideographic space).
-WS_CLASS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# White space as Python's ``str.strip()`` and ``str.isspace()`` define it, by
+# code point: tab to carriage return, the separators U+001C to U+001F, space,
+# U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F
+# and U+3000 (ideographic space).
+WS_CODEPOINTS = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
+WS_CHARS = "".join(chr(c) for c in WS_CODEPOINTS)
+WS_CLASS = "[" + "".join(f"\\x{{{c:X}}}" for c in WS_CODEPOINTS) + "]"
 NON_WS_CLASS = "[^" + WS_CLASS[1:]
 
 # Field prefixes, tested on the lower-cased stripped line, in this order.
@@ -51,12 +54,12 @@ INT_MAX_TEXT = "2147483647"
 
 def strip_ws(c: Column) -> Column:
     """Strip leading and trailing white space, Unicode spaces and CR included."""
-    return F.regexp_replace(c, "^{ws}+|{ws}+$".format(ws=WS_CLASS), "")
+    return F.trim(c, F.lit(WS_CHARS))
 
 
 def after_first_colon(c: Column) -> Column:
     """The stripped text after the first colon (the line is known to hold one)."""
-    return strip_ws(F.regexp_extract(c, "(?s)^[^:]*:(.*)$", 1))
+    return strip_ws(c.substr(F.instr(c, ":") + 1, F.length(c)))
 
 
 def is_ascii_digits(c: Column) -> Column:

@@ -31,7 +31,8 @@ DEFAULT_TITLE_TEXT = "sol"
 
 
 def dump(spark: SparkSession, data_dir: str) -> X.ParsedDump:
-    return X.ParsedDump(read_dump_lines(spark, f"{data_dir.rstrip('/')}/dump_lines.parquet"))
+    """The folder's dump, classified and numbered once into the checkpoint folder."""
+    return X.ParsedDump(read_dump_lines(spark, f"{data_dir.rstrip('/')}/dump_lines.parquet")).checkpoint()
 
 
 # Extraction ------------------------------------------------------------------

@@ -11,31 +11,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text as T
-from shelfwise.plans.ordered import DEFAULT_BLOCK
+from shelfwise.session import checkpoint_base
 from shelfwise.sources import dump as D
 
 
 class ParsedDump:
-    """The dump's classified lines and its one-row-per-record table.
+    """The dump's classified lines, its one-row-per-record table and its categories.
 
-    ``tagged`` and ``records`` are lazy; :meth:`persist` keeps them for a job
-    that derives several tables from one scan.
+    All three are lazy. After :meth:`checkpoint` (or :meth:`persist`) the tagged
+    lines are materialised at once and the other two on first use, so a job
+    scans and classifies the dump once and derives every table from that.
     """
 
-    def __init__(self, dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK):
+    def __init__(self, dump_lines: DataFrame, block_size: int | None = None):
         self.dump_lines = dump_lines
-        self.block_size = block_size
-        self.tagged = D.tag_lines(dump_lines, block_size)
-        self.records = D.record_table(self.tagged)
+        self.block_size = block_size or D.auto_block_size(dump_lines)
+        self.tagged = D.tag_lines(D.spread(dump_lines), self.block_size)
+        self._records: DataFrame | None = None
+        self._first_seen: DataFrame | None = None
+        self._mode: str | None = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self._mode == "checkpoint":
+            return df.checkpoint(eager=True)
+        if self._mode == "persist":
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
+
+    @property
+    def records(self) -> DataFrame:
+        if self._records is None:
+            self._records = self._keep(D.record_table(self.tagged))
+        return self._records
+
+    @property
+    def first_seen(self) -> DataFrame:
+        if self._first_seen is None:
+            self._first_seen = self._keep(D.first_seen_categories(self.tagged))
+        return self._first_seen
 
     def persist(self) -> ParsedDump:
+        self._mode = "persist"
         self.tagged = self.tagged.persist(StorageLevel.MEMORY_AND_DISK)
-        self.records = self.records.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def checkpoint(self) -> ParsedDump:
+        """Write the tagged lines (and later the derived tables) to the checkpoint folder.
+
+        Every later operator reads them from there: the dump is scanned and
+        classified once, and a lost executor never forces a re-parse.
+        """
+        checkpoint_base(self.dump_lines.sparkSession)
+        self._mode = "checkpoint"
+        self.tagged = self.tagged.checkpoint(eager=True)
         return self
 
     def unpersist(self) -> None:
-        self.tagged.unpersist()
-        self.records.unpersist()
+        for df in (self.tagged, self._records, self._first_seen):
+            if df is not None:
+                df.unpersist()
 
 
 def as_parsed(dump: DataFrame | ParsedDump) -> ParsedDump:

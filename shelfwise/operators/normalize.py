@@ -31,29 +31,11 @@ def valid_products(dump: DataFrame | ParsedDump) -> DataFrame:
 
 
 def category_first_seen(dump: DataFrame | ParsedDump) -> DataFrame:
-    """Every category id in the dump with its first occurrence.
+    """Every category id in the dump with its first name, parent and position.
 
-    Scans all lines holding both '|' and '[' (preambles, titles and invalid
-    records included). Columns ``source_id``, ``name``, ``parent_source_id`` and
-    the first position ``file_name``, ``line_no``, ``depth``. The minimum is
-    taken with partial aggregation, so a category on every line is no hot key.
+    See :func:`shelfwise.sources.dump.first_seen_categories`.
     """
-    p = as_parsed(dump)
-    lines = D.stripped_lines(p.dump_lines).where(
-        F.col("text").contains("|") & F.col("text").contains("[")
-    )
-    nodes = D.path_nodes(lines, ["file_name", "line_no"]).where(F.col("source_id").isNotNull())
-    first = nodes.groupBy("source_id").agg(
-        F.min(F.struct("file_name", "line_no", "depth", "name", "parent_source_id")).alias("f")
-    )
-    return first.select(
-        "source_id",
-        F.col("f.name").alias("name"),
-        F.col("f.parent_source_id").alias("parent_source_id"),
-        F.col("f.file_name").alias("file_name"),
-        F.col("f.line_no").alias("line_no"),
-        F.col("f.depth").alias("depth"),
-    )
+    return as_parsed(dump).first_seen
 
 
 def distinct_categories(dump: DataFrame | ParsedDump) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ class LoadRejected(RuntimeError):
 
 def normalised_tables(p: ParsedDump) -> dict[str, DataFrame]:
     """The six catalog tables derived from a parsed dump, in the stored schema."""
-    cats = build_categories(p).persist(StorageLevel.MEMORY_AND_DISK)
+    cats = build_categories(p).checkpoint(eager=True)
     return {
         "products": build_products(p).withColumn("source_id", F.col("source_id").cast("long")),
         "reviews": build_reviews(p),
@@ -54,19 +53,17 @@ def violations(p: ParsedDump) -> list[tuple[str, str, int]]:
 def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame:
     """Check the whole dump, then replace the six tables under ``folder``.
 
-    The dump is classified and numbered once and kept for all derived tables.
+    The dump is classified and numbered once, checkpointed to the shared
+    checkpoint folder, and read from there by every derived table.
     Any rule violation raises :class:`LoadRejected` before a file is written.
     Otherwise every table is overwritten in full; the same input always gives
     the same tables, so rerunning after a stop repairs a partial write.
     Returns (``table_name``, ``n_rows``) read back from storage.
     """
-    p = ParsedDump(dump_lines).persist()
-    try:
-        bad = violations(p)
-        if bad:
-            detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
-            raise LoadRejected(f"dump rejected, nothing written: {detail}")
-        counts = write_tables(spark, normalised_tables(p), folder)
-    finally:
-        p.unpersist()
+    p = ParsedDump(dump_lines).checkpoint()
+    bad = violations(p)
+    if bad:
+        detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
+        raise LoadRejected(f"dump rejected, nothing written: {detail}")
+    counts = write_tables(spark, normalised_tables(p), folder)
     return table_counts(spark, counts)

@@ -50,9 +50,7 @@ def running_counts(
     local = base
     for name in counters:
         local = local.withColumn("_l_" + name, F.sum("_n_" + name).over(w_local))
-    totals = local.groupBy(*keys).agg(
-        *[F.max("_l_" + name).alias("_t_" + name) for name in counters]
-    )
+    totals = base.groupBy(*keys).agg(*[F.sum("_n_" + name).alias("_t_" + name) for name in counters])
     w_global = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     cols = [
         F.coalesce(F.sum("_t_" + n).over(w_global), F.lit(0)).alias("_g_" + n) for n in counters

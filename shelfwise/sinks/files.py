@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +33,19 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
-    """Full refresh of every table under ``folder``; returns row counts read back."""
-    counts = {}
-    for name, df in tables.items():
-        write_table(df, folder, name)
-        counts[name] = read_table(spark, folder, name).count()
-    return counts
+    """Full refresh of every table under ``folder``; returns row counts read back.
+
+    The tables are independent, so they are written as concurrent Spark jobs;
+    any failed write raises.
+    """
+
+    def one(name: str) -> int:
+        write_table(tables[name], folder, name)
+        return read_table(spark, folder, name).count()
+
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        futures = {name: pool.submit(one, name) for name in tables}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

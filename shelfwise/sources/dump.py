@@ -98,6 +98,30 @@ def stripped_lines(dump_lines: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than there are cores over all cores.
+
+    A large dump arrives in many splits and is left alone; a small one (a single
+    Parquet file, a gzip text) would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def auto_block_size(dump_lines: DataFrame) -> int:
+    """Lines per numbering block: about four blocks per core, within [2^10, 2^20].
+
+    Enough blocks keep every core busy on small dumps; the upper bound keeps
+    the per-block offsets table (one row per block) small on huge ones.
+    """
+    cores = dump_lines.sparkSession.sparkContext.defaultParallelism
+    n = dump_lines.count()
+    return int(min(MAX_BLOCK, max(MIN_BLOCK, -(-n // (4 * cores)))))
+
+
+MIN_BLOCK, MAX_BLOCK = 1 << 10, 1 << 20
+
+
 def tag_lines(dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Stripped, classified lines with their record number.
 
@@ -149,18 +173,28 @@ def record_table(tagged: DataFrame) -> DataFrame:
     ``id_text``, ``asin``, ``title``, ``group_name``, ``salesrank_text``,
     ``similar_count_text``, ``similar``, ``categories_count``, ``total_text``,
     ``downloaded_text``, ``avg_text``, ``rev_before``, ``n_review_lines``.
+
+    Counts and block bounds come from a hash aggregate over every line; the
+    "last line wins" text fields from an aggregate over the non-review lines
+    only, a small share of the dump. Both are keyed by ``record_seq``, so the
+    final join needs no further shuffle.
     """
     text = F.col("text")
     kind = F.col("kind")
+    in_record = tagged.where(F.col("record_seq").isNotNull())
+    counts = in_record.groupBy("record_seq").agg(
+        F.min("block").alias("first_block"),
+        F.max("block").alias("last_block"),
+        F.max(F.when(kind == OPEN, F.col("rev_cum"))).alias("rev_before"),
+        F.count_if(kind == REVIEW).alias("n_review_lines"),
+    )
     tokens = T.ws_tokens(text)
     names, _ = path_node_arrays(text)
-    return (
-        tagged.where(F.col("record_seq").isNotNull())
+    fields = (
+        in_record.where(kind != REVIEW)
         .groupBy("record_seq")
         .agg(
             F.max("file_name").alias("file_name"),
-            F.min("block").alias("first_block"),
-            F.max("block").alias("last_block"),
             _last(OPEN, T.after_first_colon(text)).alias("id_text"),
             _last(ASIN, T.after_first_colon(text)).alias("asin"),
             _last(TITLE, T.after_first_colon(text)).alias("title"),
@@ -176,29 +210,50 @@ def record_table(tagged: DataFrame) -> DataFrame:
             _last(
                 SUMMARY, F.array(*[F.regexp_extract(text, T.SUMMARY_PATTERN, i) for i in (1, 2, 3)])
             ).alias("_summary"),
-            F.max(F.when(kind == OPEN, F.col("rev_cum"))).alias("rev_before"),
-            F.count_if(kind == REVIEW).alias("n_review_lines"),
-        )
-        .select(
-            "record_seq",
-            "file_name",
-            "first_block",
-            "last_block",
-            "id_text",
-            "asin",
-            "title",
-            "group_name",
-            "salesrank_text",
-            "similar_count_text",
-            F.coalesce(F.col("similar_list"), F.array().cast("array<string>")).alias("similar"),
-            F.col("categories_count").cast("int").alias("categories_count"),
-            F.col("_summary")[0].alias("total_text"),
-            F.col("_summary")[1].alias("downloaded_text"),
-            F.col("_summary")[2].alias("avg_text"),
-            "rev_before",
-            "n_review_lines",
         )
     )
+    return fields.join(counts, "record_seq").select(
+        "record_seq",
+        "file_name",
+        "first_block",
+        "last_block",
+        "id_text",
+        "asin",
+        "title",
+        "group_name",
+        "salesrank_text",
+        "similar_count_text",
+        F.coalesce(F.col("similar_list"), F.array().cast("array<string>")).alias("similar"),
+        F.col("categories_count").cast("int").alias("categories_count"),
+        F.col("_summary")[0].alias("total_text"),
+        F.col("_summary")[1].alias("downloaded_text"),
+        F.col("_summary")[2].alias("avg_text"),
+        "rev_before",
+        "n_review_lines",
+    )
+
+
+def first_seen_categories(tagged: DataFrame) -> DataFrame:
+    """Every category id on any line holding '|' and '[', with its first occurrence.
+
+    Preambles, titles and invalid records count too. Columns ``source_id``,
+    ``name``, ``parent_source_id`` and the first position ``file_name``,
+    ``line_no``, ``depth``. The minimum is taken with partial aggregation, so a
+    category on every line is no hot key.
+    """
+    lines = tagged.where(F.col("text").contains("|") & F.col("text").contains("["))
+    nodes = path_nodes(lines, ["file_name", "line_no"]).where(F.col("source_id").isNotNull())
+    first = nodes.groupBy("source_id").agg(
+        F.min(F.struct("file_name", "line_no", "depth", "name", "parent_source_id")).alias("f")
+    )
+    return first.select(
+        "source_id",
+        F.col("f.name").alias("name"),
+        F.col("f.parent_source_id").alias("parent_source_id"),
+        F.col("f.file_name").alias("file_name"),
+        F.col("f.line_no").alias("line_no"),
+        F.col("f.depth").alias("depth"),
+    )
 
 
 def id_is_integer(id_text: Column) -> Column:
@@ -266,13 +321,15 @@ def attach(lines: DataFrame, records: DataFrame, *cols: str) -> DataFrame:
 def review_lines(tagged: DataFrame) -> DataFrame:
     """Parsed review lines of records: (``record_seq``, ``block``, ``rev_cum``, fields).
 
-    Field texts are kept so that checks can tell an over-long or out-of-range
-    value from a missing one.
+    One regex match per line rewrites it as its seven fields joined by tabs
+    (no field can hold white space). Field texts are kept so that checks can
+    tell an over-long or out-of-range value from a missing one.
     """
-    text = F.col("text")
-    year, month, day, customer, rating, votes, helpful = [
-        F.regexp_extract(text, T.REVIEW_PATTERN, i) for i in range(1, 8)
-    ]
+    joined = F.regexp_replace(
+        F.col("text"), T.REVIEW_PATTERN + "(?s:.*)", "$1\t$2\t$3\t$4\t$5\t$6\t$7"
+    )
+    parts = F.split(joined, "\t")
+    year, month, day, customer, rating, votes, helpful = [F.get(parts, i) for i in range(7)]
     date_text = F.concat_ws("-", year, month, day)
     return tagged.where((F.col("kind") == REVIEW) & F.col("record_seq").isNotNull()).select(
         "record_seq",
