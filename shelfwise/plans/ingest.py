@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,14 @@ from shelfwise.operators.normalize import (
     build_related_products,
     build_reviews,
 )
-from shelfwise.operators.quality import check_constraints
+from shelfwise.operators.quality import check_constraints, load_summary
 from shelfwise.sinks.files import write_tables
 from shelfwise.sources.catalog import table_counts
 
 
+log = logging.getLogger(__name__)
+
+
 class LoadRejected(RuntimeError):
     """The dump broke at least one load rule; nothing was written."""
 
@@ -58,7 +63,8 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
     Any rule violation raises :class:`LoadRejected` before a file is written.
     Otherwise every table is overwritten in full; the same input always gives
     the same tables, so rerunning after a stop repairs a partial write.
-    Returns (``table_name``, ``n_rows``) read back from storage.
+    The load summary (categories found, valid product records, related pairs)
+    is logged. Returns (``table_name``, ``n_rows``) read back from storage.
     """
     p = ParsedDump(dump_lines).checkpoint()
     bad = violations(p)
@@ -66,4 +72,6 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
         detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
         raise LoadRejected(f"dump rejected, nothing written: {detail}")
     counts = write_tables(spark, normalised_tables(p), folder)
+    summary = {r["metric"]: r["value"] for r in load_summary(p).collect()}
+    log.info("load summary: %s; tables: %s", summary, counts)
     return table_counts(spark, counts)

@@ -8,11 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins at run
-# time (broadcasting small sides, splitting skewed partitions, coalescing
-# small ones) and session time is UTC so dates never shift.
+# time (broadcasting small sides, splitting skewed partitions even when that
+# costs an extra shuffle, coalescing small ones) and session time is UTC so
+# dates never shift.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
