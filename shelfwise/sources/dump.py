@@ -42,6 +42,10 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# File-name endings of the compression codecs Spark reads transparently.
+COMPRESSION_SUFFIX = r"\.(gz|bz2|zst|lz4|deflate|snappy)$"
+
+
 def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read dump text files into (``file_name``, ``line_no``, ``line``).
 
@@ -49,7 +53,7 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     by the stripping that every parser applies. Invalid UTF-8 becomes U+FFFD. Line numbers come from the file split each line was
     read in: lines are counted per split, and a running sum over the small table
     of splits (one row per split) gives each split's first line number. The
-    file name is the last path component.
+    file name is the last path component without a compression suffix.
     """
     raw = (
         spark.read.text(paths)
@@ -67,8 +71,9 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     offsets = splits.select(
         "_path", "_split", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
+    base_name = F.element_at(F.split("_path", "/"), -1)
     return raw.join(offsets, ["_path", "_split"]).select(
-        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        F.regexp_replace(base_name, COMPRESSION_SUFFIX, "").alias("file_name"),
         (F.col("_before") + (F.col("_mono") - F.col("_first")) + 1).alias("line_no"),
         "line",
     )
