@@ -1,8 +1,8 @@
 """Graph jobs over the category forest and the similar-product graph.
 
 Each is an iteration of joins whose count of rounds is bounded by the graph
-(the forest's depth, or O(log^2 n) rounds for components). Every round's
-result is checkpointed to the shared checkpoint folder, so lineage stays short
+(the forest's depth, or O(log^2 n) rounds for components). Every round's new
+rows are checkpointed to the shared checkpoint folder, so lineage stays short
 and a lost executor recomputes at most one round.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import rounded_mean
+from shelfwise.plans.joins import broadcast_if_small
 from shelfwise.session import checkpoint_base
 
 
@@ -53,7 +54,7 @@ def category_ancestor_closure(hierarchy: DataFrame) -> DataFrame:
         grown = _cut(grown)
         if grown.isEmpty():
             break
-        closure = _cut(closure.unionByName(grown))
+        closure = closure.unionByName(grown)
         frontier = grown
     return closure.select(
         F.col("a").alias("ancestor_category_id"),
@@ -88,7 +89,7 @@ def category_depth(categories: DataFrame, hierarchy: DataFrame) -> DataFrame:
         grown = _cut(grown)
         if grown.isEmpty():
             break
-        reached = _cut(reached.unionByName(grown))
+        reached = reached.unionByName(grown)
         frontier = grown
     return cats.join(reached, "category_id", "left").select(
         "category_id",
@@ -179,7 +180,8 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.join(b, ["lo", "hi"], "left_anti").isEmpty() and b.join(a, ["lo", "hi"], "left_anti").isEmpty()
+    """Equal edge sets: the same count and no edge of ``b`` missing from ``a``."""
+    return a.count() == b.count() and b.join(a, ["lo", "hi"], "left_anti").isEmpty()
 
 
 def similar_product_components(related: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def similar_product_components(related: DataFrame) -> DataFrame:
     nodes = related.select(F.explode(F.array("product1_asin", "product2_asin")).alias("asin")).distinct()
     e = _cut(_undirected(related.select(F.col("product1_asin").alias("u"), F.col("product2_asin").alias("v"))))
     while True:
-        after = _cut(_small_star(_cut(_large_star(e))))
+        after = _cut(_small_star(_large_star(e)))
         if _same_edges(e, after):
             break
         e = after
@@ -202,7 +204,10 @@ def similar_product_components(related: DataFrame) -> DataFrame:
     comp = nodes.join(label.withColumnRenamed("u", "asin"), "asin", "left").select(
         "asin", F.least(F.col("asin"), F.coalesce(F.col("m"), F.col("asin"))).alias("component_id")
     )
-    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    comp = _cut(comp)
+    sizes = broadcast_if_small(
+        comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    )
     return comp.join(sizes, "component_id").select("asin", "component_id", "component_size")
 
 
