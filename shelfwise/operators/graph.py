@@ -110,7 +110,9 @@ def category_subtree_totals(
 
     Each review counts once per category however many subtree members hold its
     product: reviews are summed per product, products are deduplicated per
-    (category, product), and only then joined.
+    (category, product), and only then joined. Root categories are members of
+    almost every product, so the (category, member) table, bounded by the
+    taxonomy, is broadcast after a size check.
     """
     clo = closure if closure is not None else category_ancestor_closure(hierarchy)
     cats = categories.select(F.col("category_id").cast("long").alias("category_id")).distinct()
@@ -123,7 +125,9 @@ def category_subtree_totals(
     members = product_category.select(
         "product_asin", F.col("category_id").cast("long").alias("member_id")
     ).distinct()
-    in_subtree = members.join(subtree, "member_id").select("category_id", "product_asin").distinct()
+    in_subtree = (
+        members.join(broadcast_if_small(subtree), "member_id").select("category_id", "product_asin").distinct()
+    )
     per_product = (
         reviews.where(F.col("rating") >= min_rating)
         .groupBy("product_asin")

@@ -47,3 +47,4 @@ def test_lookup_filter_reaches_scan(spark, small_dir):
     plan = _plan(jobs.find_by_asin(spark, small_dir))
     assert "PushedFilters: [IsNotNull(asin), EqualTo(asin," in plan
     assert "ReadSchema: struct<asin:string,title:string>" in plan
+
