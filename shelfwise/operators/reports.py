@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import rounded_mean
+from shelfwise.plans.joins import HOT_SHARE, hot_keys, salted_join
 
 REVIEW_COLUMNS = ["review_id", "rating", "helpful", "votes", "customer_id", "review_date"]
 
@@ -93,8 +94,15 @@ def better_selling_similar(products: DataFrame, related: DataFrame, asin: str) -
     )
 
 
-def better_selling_similar_all(products: DataFrame, related: DataFrame) -> DataFrame:
-    """For every product with a positive rank, its neighbours that sell better."""
+def better_selling_similar_all(
+    products: DataFrame, related: DataFrame, hot_share: float = HOT_SHARE
+) -> DataFrame:
+    """For every product with a positive rank, its neighbours that sell better.
+
+    Best sellers have very many links, so an ASIN holding at least
+    ``hot_share`` of the link ends is spread over several join tasks on both
+    joins (the neighbour table is symmetric, so one list serves both).
+    """
     ranked = products.where(F.col("salesrank") > 0)
     own = ranked.select(F.col("asin").alias("product_asin"), F.col("salesrank").alias("_t"))
     cand = ranked.select(
@@ -102,12 +110,15 @@ def better_selling_similar_all(products: DataFrame, related: DataFrame) -> DataF
         F.col("title").alias("neighbour_title"),
         F.col("salesrank").alias("neighbour_salesrank"),
     )
-    rows = (
-        _neighbours(related)
-        .join(own, "product_asin")
-        .join(cand, "neighbour_asin")
-        .where(F.col("neighbour_salesrank") < F.col("_t"))
-    )
+    nb = _neighbours(related)
+    hot = hot_keys(nb, "product_asin", hot_share)
+    rows = salted_join(
+        salted_join(nb, own, "product_asin", "neighbour_asin", hot),
+        cand,
+        "neighbour_asin",
+        "product_asin",
+        hot,
+    ).where(F.col("neighbour_salesrank") < F.col("_t"))
     w = Window.partitionBy("product_asin").orderBy("neighbour_salesrank", "neighbour_asin")
     return rows.select(
         "product_asin",
@@ -257,13 +268,19 @@ def top_categories_by_helpfulness(
 
 
 def top_reviewers_by_group(
-    products: DataFrame, reviews: DataFrame, k: int = 10, count_col: str | None = None
+    products: DataFrame,
+    reviews: DataFrame,
+    k: int = 10,
+    count_col: str | None = None,
+    hot_share: float = HOT_SHARE,
 ) -> DataFrame:
     """The ``k`` customers with the most review rows per product group.
 
     Reviews are counted per (product, customer) before the join to products,
-    then per (group, customer); ties go to the smaller customer id. With
-    ``count_col``, ``reviews`` already holds one count per (product, customer).
+    then per (group, customer); ties go to the smaller customer id. A product
+    with at least ``hot_share`` of the (product, customer) rows is spread over
+    several join tasks by customer. With ``count_col``, ``reviews`` already
+    holds one count per (product, customer).
     """
     if count_col is None:
         per_product = reviews.groupBy("product_asin", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -272,8 +289,9 @@ def top_reviewers_by_group(
     groups = products.where(F.col("group_name").isNotNull()).select(
         F.col("asin").alias("product_asin"), "group_name"
     )
+    hot = hot_keys(per_product, "product_asin", hot_share)
     counts = (
-        per_product.join(groups, "product_asin")
+        salted_join(per_product, groups, "product_asin", "customer_id", hot)
         .groupBy("group_name", "customer_id")
         .agg(F.sum("_n").cast("long").alias("n_reviews"))
     )

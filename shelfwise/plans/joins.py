@@ -20,3 +20,45 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key is hot when it holds at least this share of a join's fact rows; at most
+# 1 / HOT_SHARE keys can be hot, so the list of hot keys is bounded.
+HOT_SHARE = 0.01
+SALTS = 32
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``share`` of ``facts``' rows (at most ``1 / share`` keys).
+
+    Two small actions: the row count, then the keys at or over the bar.
+    """
+    total = facts.count()
+    if total == 0:
+        return []
+    bar = max(1, int(total * share))
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.where(F.col("_n") >= bar).select(key).limit(int(1 / share) + 1).collect()
+    return [r[0] for r in rows]
+
+
+def salted_join(
+    facts: DataFrame, dim: DataFrame, key: str, spread: str, hot: list, salts: int = SALTS
+) -> DataFrame:
+    """Inner join of many ``facts`` rows per key to one ``dim`` row per key.
+
+    Rows of a hot key are spread over ``salts`` join tasks by a hash of their
+    ``spread`` column; only the hot keys' ``dim`` rows are repeated, once per
+    salt. Other keys join as usual. The result equals ``facts.join(dim, key)``.
+    """
+    if not hot:
+        return facts.join(dim, key)
+    is_hot = F.col(key).isin(hot)
+    f = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread)), F.lit(salts))).otherwise(F.lit(0))
+    )
+    d = dim.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return f.join(d, [key, "_salt"]).drop("_salt")

@@ -48,3 +48,19 @@ def test_lookup_filter_reaches_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(asin), EqualTo(asin," in plan
     assert "ReadSchema: struct<asin:string,title:string>" in plan
 
+
+
+def test_salted_joins_give_the_same_rows(spark, data_root):
+    from shelfwise.operators import reports as R
+    from shelfwise.sources.catalog import load_catalog
+
+    from shelfwise.plans.joins import hot_keys
+
+    cat = load_catalog(spark, str(data_root / "odd"))
+    assert hot_keys(cat.reviews.select("product_asin", "customer_id").distinct(), "product_asin", 0.002)
+    plain = sorted(R.top_reviewers_by_group(cat.products, cat.reviews, hot_share=1.0).collect())
+    salted = sorted(R.top_reviewers_by_group(cat.products, cat.reviews, hot_share=0.002).collect())
+    assert plain == salted
+    a = sorted(R.better_selling_similar_all(cat.products, cat.related_products, hot_share=1.0).collect())
+    b = sorted(R.better_selling_similar_all(cat.products, cat.related_products, hot_share=0.002).collect())
+    assert a == b
