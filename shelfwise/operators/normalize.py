@@ -14,7 +14,7 @@ from shelfwise.functions import text as T
 from shelfwise.operators.extract import ParsedDump, as_parsed, review_rows
 from shelfwise.plans.ordered import dense_number, exclusive_prefix_sum
 from shelfwise.sources import dump as D
-from shelfwise.plans.joins import broadcast_if_small
+from shelfwise.plans.joins import broadcast_if_small, hot_keys, salted_join
 
 
 def valid_records(p: ParsedDump) -> DataFrame:
@@ -195,7 +195,9 @@ def build_related_products(dump: DataFrame | ParsedDump) -> DataFrame:
     """Undirected similar-product links whose both ends are valid products.
 
     Pairs are ordered (``product1_asin`` < ``product2_asin``) and deduplicated
-    before the membership check, so each distinct pair is checked once.
+    before the membership check, so each distinct pair is checked once; an
+    ASIN in a large share of the pairs (a best seller) is spread over several
+    join tasks.
     """
     p = as_parsed(dump)
     pairs = (
@@ -208,11 +210,15 @@ def build_related_products(dump: DataFrame | ParsedDump) -> DataFrame:
         .distinct()
     )
     ok = valid_asins(p)
-    return (
-        pairs.join(ok.withColumnRenamed("asin", "product1_asin"), "product1_asin", "left_semi")
-        .join(ok.withColumnRenamed("asin", "product2_asin"), "product2_asin", "left_semi")
-        .select("product1_asin", "product2_asin")
+    ends = pairs.select(F.explode(F.array("product1_asin", "product2_asin")).alias("asin"))
+    hot = hot_keys(ends, "asin")
+    first = salted_join(
+        pairs, ok.withColumnRenamed("asin", "product1_asin"), "product1_asin", "product2_asin", hot, how="left_semi"
+    )
+    both = salted_join(
+        first, ok.withColumnRenamed("asin", "product2_asin"), "product2_asin", "product1_asin", hot, how="left_semi"
     )
+    return both.select("product1_asin", "product2_asin")
 
 
 def dropped_similar_links(dump: DataFrame | ParsedDump) -> DataFrame:
@@ -227,11 +233,15 @@ def dropped_similar_links(dump: DataFrame | ParsedDump) -> DataFrame:
     own = counted.where(F.col("product_asin") == F.col("similar_asin")).withColumn(
         "reason", F.lit("self")
     )
-    dangling = (
-        counted.where(F.col("product_asin") != F.col("similar_asin"))
-        .join(valid_asins(p).withColumnRenamed("asin", "similar_asin"), "similar_asin", "left_anti")
-        .withColumn("reason", F.lit("dangling"))
-    )
+    others = counted.where(F.col("product_asin") != F.col("similar_asin"))
+    dangling = salted_join(
+        others,
+        valid_asins(p).withColumnRenamed("asin", "similar_asin"),
+        "similar_asin",
+        "product_asin",
+        hot_keys(others, "similar_asin"),
+        how="left_anti",
+    ).withColumn("reason", F.lit("dangling"))
     return own.unionByName(dangling).select(
         "product_asin", "similar_asin", "reason", F.col("n_entries").cast("long")
     )

@@ -43,16 +43,23 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def salted_join(
-    facts: DataFrame, dim: DataFrame, key: str, spread: str, hot: list, salts: int = SALTS
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    spread: str,
+    hot: list,
+    salts: int = SALTS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of many ``facts`` rows per key to one ``dim`` row per key.
+    """Join many ``facts`` rows per key to at most one ``dim`` row per key.
 
     Rows of a hot key are spread over ``salts`` join tasks by a hash of their
     ``spread`` column; only the hot keys' ``dim`` rows are repeated, once per
-    salt. Other keys join as usual. The result equals ``facts.join(dim, key)``.
+    salt. Other keys join as usual. ``how`` is ``inner``, ``left_semi`` or
+    ``left_anti``; the result equals ``facts.join(dim, key, how)``.
     """
     if not hot:
-        return facts.join(dim, key)
+        return facts.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
     f = facts.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread)), F.lit(salts))).otherwise(F.lit(0))
@@ -61,4 +68,4 @@ def salted_join(
         "_salt",
         F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
-    return f.join(d, [key, "_salt"]).drop("_salt")
+    return f.join(d, [key, "_salt"], how).drop("_salt")

@@ -64,3 +64,14 @@ def test_salted_joins_give_the_same_rows(spark, data_root):
     a = sorted(R.better_selling_similar_all(cat.products, cat.related_products, hot_share=1.0).collect())
     b = sorted(R.better_selling_similar_all(cat.products, cat.related_products, hot_share=0.002).collect())
     assert a == b
+
+
+def test_salted_semi_and_anti_joins(spark):
+    from shelfwise.plans.joins import salted_join
+
+    # Made-up keys: "h" is hot, "x" has no dimension row.
+    facts = spark.createDataFrame([("h", i) for i in range(50)] + [("c", 1), ("x", 2)], "k string, v long")
+    dim = spark.createDataFrame([("h",), ("c",)], "k string")
+    for how in ("inner", "left_semi", "left_anti"):
+        want = sorted(facts.join(dim, "k", how).collect())
+        assert sorted(salted_join(facts, dim, "k", "v", ["h"], salts=4, how=how).collect()) == want
