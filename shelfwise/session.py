@@ -9,14 +9,19 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins at run
 # time (broadcasting small sides, splitting skewed partitions even when that
-# costs an extra shuffle, coalescing small ones) and session time is UTC so
-# dates never shift.
+# costs an extra shuffle, coalescing small ones), session time is UTC so
+# dates never shift, and streaming state lives in RocksDB on local disk
+# rather than on the executor heap, since per-product state grows with the
+# catalog.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
