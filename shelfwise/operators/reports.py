@@ -111,7 +111,8 @@ def better_selling_similar_all(
         F.col("salesrank").alias("neighbour_salesrank"),
     )
     nb = _neighbours(related)
-    hot = hot_keys(nb, "product_asin", hot_share)
+    ends = related.select(F.explode(F.array("product1_asin", "product2_asin")).alias("product_asin"))
+    hot = hot_keys(ends, "product_asin", hot_share)
     rows = salted_join(
         salted_join(nb, own, "product_asin", "neighbour_asin", hot),
         cand,
@@ -278,8 +279,8 @@ def top_reviewers_by_group(
 
     Reviews are counted per (product, customer) before the join to products,
     then per (group, customer); ties go to the smaller customer id. A product
-    with at least ``hot_share`` of the (product, customer) rows is spread over
-    several join tasks by customer. With ``count_col``, ``reviews`` already
+    with at least ``hot_share`` of the review rows is spread over several join
+    tasks by customer. With ``count_col``, ``reviews`` already
     holds one count per (product, customer).
     """
     if count_col is None:
@@ -289,7 +290,8 @@ def top_reviewers_by_group(
     groups = products.where(F.col("group_name").isNotNull()).select(
         F.col("asin").alias("product_asin"), "group_name"
     )
-    hot = hot_keys(per_product, "product_asin", hot_share)
+    source = per_product if count_col is not None else reviews.select("product_asin")
+    hot = hot_keys(source, "product_asin", hot_share)
     counts = (
         salted_join(per_product, groups, "product_asin", "customer_id", hot)
         .groupBy("group_name", "customer_id")

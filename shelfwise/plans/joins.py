@@ -31,7 +31,9 @@ SALTS = 32
 def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Keys holding at least ``share`` of ``facts``' rows (at most ``1 / share`` keys).
 
-    Two small actions: the row count, then the keys at or over the bar.
+    Two small actions: the row count, then the keys at or over the bar. Any
+    set of keys gives the same join result, so callers pass the cheapest input
+    that shows the skew, such as one raw key column of a stored table.
     """
     total = facts.count()
     if total == 0:

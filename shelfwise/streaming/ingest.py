@@ -40,7 +40,7 @@ from shelfwise.plans.ordered import dense_number
 from shelfwise.schema import CATALOG_TABLES
 from shelfwise.sources.dump import DUMP_LINES_SCHEMA
 
-STATE_TABLES = ("_seen_categories", "_valid_asins", "_link_candidates")
+STATE_TABLES = ("_seen_categories", "_valid_asins", "_link_candidates", "_offsets")
 
 
 class CatalogLog:
@@ -127,12 +127,17 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     )
     log.write("products", batch_id, upsert)
 
-    # Reviews: ids continue after the existing ones.
-    reviews_old = log.before("reviews", batch_id, _schema_text("reviews"))
-    offset = reviews_old.agg(F.coalesce(F.max("review_id"), F.lit(0))).first()[0]
-    log.write(
-        "reviews", batch_id, build_reviews(p).withColumn("review_id", F.col("review_id") + F.lit(offset))
-    )
+    # Reviews: ids continue after the existing ones. The last review and
+    # category ids of every batch are kept in a one-row-per-batch table, so
+    # no batch re-reads the earlier tables to find them.
+    ids_old = log.before("_offsets", batch_id, "max_review_id long, max_category_id long")
+    last = ids_old.agg(
+        F.coalesce(F.max("max_review_id"), F.lit(0)), F.coalesce(F.max("max_category_id"), F.lit(0))
+    ).first()
+    offset, max_id = int(last[0]), int(last[1])
+    new_reviews = build_reviews(p).withColumn("review_id", F.col("review_id") + F.lit(offset))
+    log.write("reviews", batch_id, new_reviews)
+    n_reviews = log.spark.read.parquet(f"{log.path('reviews')}/batch_id={batch_id}").count()
 
     # Categories: ids seen before keep their first name and parent.
     seen_old = log.before("_seen_categories", batch_id, "source_id int")
@@ -141,7 +146,6 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     )
     log.write("_seen_categories", batch_id, first.select("source_id"))
     cats_old = log.before("categories", batch_id, _schema_text("categories"))
-    max_id = cats_old.agg(F.coalesce(F.max("category_id"), F.lit(0))).first()[0]
     named = first.where(F.length("name") > 0)
     new_cats = dense_number(named, ["line_no", "depth"], "_n", group_col="file_name").select(
         (F.col("_n") + F.lit(max_id)).cast("long").alias("category_id"),
@@ -149,7 +153,16 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
         F.col("name").alias("category_name"),
     )
     log.write("categories", batch_id, new_cats)
-    all_cats = cats_old.unionByName(log.spark.read.parquet(f"{log.path('categories')}/batch_id={batch_id}"))
+    cats_new = log.spark.read.parquet(f"{log.path('categories')}/batch_id={batch_id}")
+    all_cats = cats_old.unionByName(cats_new)
+    n_cats = cats_new.count()
+    log.write(
+        "_offsets",
+        batch_id,
+        log.spark.createDataFrame(
+            [(offset + n_reviews, max_id + n_cats)], "max_review_id long, max_category_id long"
+        ),
+    )
 
     ids = all_cats.select(F.col("category_source_id").alias("sid"), "category_id")
     edges = (

@@ -56,3 +56,22 @@ def test_dump_stream_equals_full_load(spark, small_dir, scratch):
     log = SI.CatalogLog(spark, catalog)
     for name, df in want.tables().items():
         assert sorted(log.current(name).collect()) == sorted(df.collect()), name
+
+
+def test_bad_file_stops_the_stream_and_writes_nothing(spark, scratch):
+    import pytest
+
+    from tests.conftest import dump_frame
+    from tests.test_golden_dump import GOLDEN
+
+    source, catalog = os.path.join(scratch, "source"), os.path.join(scratch, "catalog")
+    _arrive(dump_frame(spark, GOLDEN, "catalog_000.txt"), source, 0, scratch)
+    SI.ingest_available_files(spark, source, catalog)
+    # An impossible rating, made up for the test.
+    bad = "Id: 9\nASIN: B9\n  title: Bad\n  group: Book\n    2001-1-1  cutomer: Z  rating: 9  votes: 1  helpful: 1"
+    _arrive(dump_frame(spark, bad, "catalog_001.txt"), source, 1, scratch)
+    with pytest.raises(Exception, match="rating_out_of_range"):
+        SI.ingest_available_files(spark, source, catalog)
+    log = SI.CatalogLog(spark, catalog)
+    assert sorted(r["asin"] for r in log.current("products").collect()) == ["A1", "A2", "A3", "A4"]
+    assert log.current("reviews").count() == 6
