@@ -23,7 +23,7 @@ from shelfwise.operators import reports as R
 from shelfwise.plans import dashboard as B
 from shelfwise.plans.ingest import ingest
 from shelfwise.session import new_work_dir
-from shelfwise.sinks.files import write_tables
+from shelfwise.sinks.files import publish_catalog
 from shelfwise.sources.catalog import load_catalog, load_stored_catalog as _load_stored, table_counts
 from shelfwise.sources.dump import read_dump_lines
 
@@ -135,11 +135,12 @@ def load_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the six stored tables to a fresh folder (twice, as a full refresh)."""
+    """Publish the six stored tables to a fresh folder twice (a full refresh each time)."""
     cat = load_catalog(spark, data_dir)
     folder = new_work_dir(spark, "catalog-copy")
-    write_tables(spark, cat.tables(), folder)
-    counts = write_tables(spark, cat.tables(), folder)
+    publish_catalog(spark, cat.tables(), folder)
+    publish_catalog(spark, cat.tables(), folder)
+    counts = {name: df.count() for name, df in load_catalog(spark, folder).tables().items()}
     return table_counts(spark, counts)
 
 

@@ -17,7 +17,7 @@ from shelfwise.operators.normalize import (
     build_reviews,
 )
 from shelfwise.operators.quality import check_constraints, load_summary
-from shelfwise.sinks.files import write_tables
+from shelfwise.sinks.files import publish_catalog
 from shelfwise.sources.catalog import table_counts
 
 
@@ -61,8 +61,10 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
     The dump is classified and numbered once, checkpointed to the shared
     checkpoint folder, and read from there by every derived table.
     Any rule violation raises :class:`LoadRejected` before a file is written.
-    Otherwise every table is overwritten in full; the same input always gives
-    the same tables, so rerunning after a stop repairs a partial write.
+    Otherwise the six tables are published as a new complete version of the
+    catalog, replacing the earlier one for every reader at once; a load that
+    stopped halfway left no complete version, and the same input always gives
+    the same tables.
     The load summary (categories found, valid product records, related pairs)
     is logged. Returns (``table_name``, ``n_rows``) read back from storage.
     """
@@ -71,7 +73,7 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
     if bad:
         detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
         raise LoadRejected(f"dump rejected, nothing written: {detail}")
-    counts = write_tables(spark, normalised_tables(p), folder)
+    counts = publish_catalog(spark, normalised_tables(p), folder)
     summary = {r["metric"]: r["value"] for r in load_summary(p).collect()}
     log.info("load summary: %s; tables: %s", summary, counts)
     return table_counts(spark, counts)

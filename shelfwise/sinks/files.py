@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schema import SORT_KEYS
+from shelfwise.sinks import versioned as V
 from shelfwise.sources.catalog import read_table, table_path
 
 # CSV dialect of exported reports: values untrimmed, quotes doubled inside
@@ -26,14 +27,14 @@ CSV_OPTIONS = {
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> None:
-    """Replace one stored table with ``df``, files sorted by the table's key."""
+    """Write one table as a new folder, files sorted by the table's key."""
     keys = [k for k in SORT_KEYS.get(name, []) if k in df.columns]
     out = df.sortWithinPartitions(*keys) if keys else df
-    out.write.mode("overwrite").parquet(table_path(folder, name))
+    out.write.mode("errorifexists").parquet(table_path(folder, name))
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
-    """Full refresh of every table under ``folder``; returns row counts read back.
+    """Write every table as a new folder under ``folder``; returns row counts read back.
 
     The tables are independent, so they are written as concurrent Spark jobs;
     any failed write raises.
@@ -41,13 +42,26 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
 
     def one(name: str) -> int:
         write_table(tables[name], folder, name)
-        return read_table(spark, folder, name).count()
+        return read_table(spark, folder, name, resolved=True).count()
 
     with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
         futures = {name: pool.submit(one, name) for name in tables}
         return {name: f.result() for name, f in futures.items()}
 
 
+def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """Full refresh of a catalog under ``folder``: all tables at once, nothing deleted.
+
+    The tables go to a new version folder, which is marked complete only after
+    every table was written and read back; readers of ``folder`` then see the
+    new tables and nothing of the earlier ones. Returns row counts read back.
+    """
+    version = f"{folder.rstrip('/')}/{V.VERSIONS}/{V.new_version_name()}"
+    counts = write_tables(spark, tables, version)
+    V.mark_complete(spark, version)
+    return counts
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -8,20 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schema import CATALOG_TABLES
+from shelfwise.sinks.versioned import latest_complete
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def current_folder(spark: SparkSession, folder: str) -> str:
+    """The folder holding a catalog's live tables.
+
+    A catalog written by :func:`shelfwise.sinks.files.publish_catalog` keeps
+    versions; its newest complete one is live. Otherwise the tables lie in
+    ``folder`` itself.
+    """
+    return latest_complete(spark, folder) or folder
+
+
+def read_table(spark: SparkSession, folder: str, name: str, resolved: bool = False) -> DataFrame:
     """Read one catalog table, checking its columns against the declared schema.
 
     A missing column or one of another type fails the job. Extra columns are
     dropped; values are not changed.
     """
     declared = CATALOG_TABLES[name]
-    df = spark.read.parquet(table_path(folder, name))
+    where = folder if resolved else current_folder(spark, folder)
+    df = spark.read.parquet(table_path(where, name))
     found = {f.name: f.dataType for f in df.schema.fields}
     for field in declared.fields:
         if field.name not in found:
@@ -50,8 +62,12 @@ class Catalog:
 
 
 def load_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """All six tables of a stored catalog, read lazily with declared schemas."""
-    return Catalog(**{name: read_table(spark, folder, name) for name in CATALOG_TABLES})
+    """All six tables of a stored catalog, read lazily with declared schemas.
+
+    The live version is resolved once, so the six tables always match.
+    """
+    where = current_folder(spark, folder)
+    return Catalog(**{name: read_table(spark, where, name, resolved=True) for name in CATALOG_TABLES})
 
 
 def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -1,23 +1,31 @@
 """A restart-safe sink for streaming aggregations on plain Parquet.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the keys
-whose values changed. The sink writes those rows to ``target/batch_id=N``;
-writing a batch again (after a restart replays it) replaces the same folder,
-so output is exactly once. The current table is the latest row per key.
+whose values changed. The sink writes those rows to a new attempt folder of
+the batch and then commits it. A batch replayed after a restart writes and
+commits an identical attempt; readers use one committed attempt per batch, so
+output is exactly once and nothing is overwritten. The current table is the
+latest row per key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.sinks import versioned as V
+
 
 def batch_writer(target: str):
-    """A ``foreachBatch`` function writing each batch to its own folder."""
+    """A ``foreachBatch`` function writing and committing each batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(V.attempt_path(target, batch_id, attempt))
+        V.commit_batch(batch.sparkSession, f"{target.rstrip('/')}/_commits", batch_id, attempt)
 
     return write
 
@@ -47,6 +55,10 @@ def run_available(aggregated: DataFrame, target: str, checkpoint: str) -> None:
 
 def read_latest(spark: SparkSession, target: str, keys: list[str], values: list[str]) -> DataFrame:
     """The current table: for each key, the values of its latest batch."""
-    log = spark.read.parquet(target)
+    batches = V.committed_batches(spark, f"{target.rstrip('/')}/_commits")
+    if not batches:
+        raise ValueError(f"no committed batch under {target}")
+    paths = [V.attempt_path(target, b, a) for b, a in sorted(batches.items())]
+    log = spark.read.option("basePath", target.rstrip("/")).parquet(*paths).drop("attempt")
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
     return latest.select(*keys, *[F.col("_l." + v).alias(v) for v in values])

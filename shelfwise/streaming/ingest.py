@@ -12,14 +12,17 @@ file per micro-batch and a ``foreachBatch`` function merges it:
 * a similar-product link is added once both its ends are valid products,
   whichever file made them valid.
 
-Every table is stored as ``table/batch_id=N`` folders. A batch reads only
-folders of earlier batches and replaces its own, so a replay after a restart
-rewrites the same rows and nothing is lost or counted twice. A file that breaks
+Every table is stored as ``table/batch_id=N/attempt=A`` folders, and a batch
+counts only once its attempt is committed. A batch reads only committed
+earlier batches; a replay after a restart writes and commits an identical
+attempt, so nothing is lost, counted twice or overwritten. A file that breaks
 a load rule raises before anything of it is written, which stops the stream.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,42 +41,58 @@ from shelfwise.operators.quality import check_constraints
 from shelfwise.plans.ingest import LoadRejected
 from shelfwise.plans.ordered import dense_number
 from shelfwise.schema import CATALOG_TABLES
+from shelfwise.sinks import versioned as V
 from shelfwise.sources.dump import DUMP_LINES_SCHEMA
 
 STATE_TABLES = ("_seen_categories", "_valid_asins", "_link_candidates", "_offsets")
 
 
 class CatalogLog:
-    """The batch-partitioned tables of an incrementally loaded catalog."""
+    """The batch-partitioned tables of an incrementally loaded catalog.
+
+    Each batch writes ``table/batch_id=N/attempt=A`` for every table and then
+    commits attempt ``A``; only committed attempts are read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.attempt = uuid.uuid4().hex
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def before(self, table: str, batch_id: int, empty_schema: str) -> DataFrame:
-        """Rows written by batches before ``batch_id`` (empty when none)."""
-        if not self._exists(table):
-            return self.spark.createDataFrame([], empty_schema)
-        return (
-            self.spark.read.parquet(self.path(table))
-            .where(F.col("batch_id") < batch_id)
-            .drop("batch_id")
-        )
+    def begin(self) -> None:
+        """Start a new attempt (one per batch run)."""
+        self.attempt = uuid.uuid4().hex
+
+    def commit(self, batch_id: int) -> None:
+        V.commit_batch(self.spark, f"{self.folder}/_commits", batch_id, self.attempt)
+
+    def _committed_paths(self, table: str, keep) -> list[str]:
+        batches = V.committed_batches(self.spark, f"{self.folder}/_commits")
+        return [V.attempt_path(self.path(table), b, a) for b, a in sorted(batches.items()) if keep(b)]
+
+    def _read(self, table: str, paths: list[str], empty_schema: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], empty_schema + ", batch_id int")
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("attempt")
+
+    def before(self, table: str, batch_id: int, empty_schema: str, keep_batch: bool = False) -> DataFrame:
+        """Rows committed by batches before ``batch_id`` (empty when none)."""
+        df = self._read(table, self._committed_paths(table, lambda b: b < batch_id), empty_schema)
+        return df if keep_batch else df.drop("batch_id")
 
     def write(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+        df.write.mode("errorifexists").parquet(V.attempt_path(self.path(table), batch_id, self.attempt))
+
+    def written(self, table: str, batch_id: int) -> DataFrame:
+        """What this attempt wrote for ``table`` in batch ``batch_id``."""
+        return self.spark.read.parquet(V.attempt_path(self.path(table), batch_id, self.attempt))
 
     def current(self, table: str) -> DataFrame:
-        """The table as of the last batch; products keep the latest row per ASIN."""
-        log = self.spark.read.parquet(self.path(table))
+        """The table as of the last committed batch; products keep the latest row per ASIN."""
+        log = self._read(table, self._committed_paths(table, lambda b: True), _schema_text(table))
         if table == "products":
             cols = [c for c in log.columns if c not in ("asin", "batch_id")]
             latest = log.groupBy("asin").agg(F.max(F.struct("batch_id", *cols)).alias("_l"))
@@ -89,12 +108,14 @@ def _schema_text(table: str) -> str:
 
 
 def merge_file(log: CatalogLog, lines: DataFrame, batch_id: int) -> None:
-    """Check one batch of dump lines and merge it into the catalog log."""
+    """Check one batch of dump lines, merge it into the catalog log and commit it."""
+    log.begin()
     p = ParsedDump(lines).persist()
     try:
         _merge(log, p, batch_id)
     finally:
         p.unpersist()
+    log.commit(batch_id)
 
 
 def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
@@ -137,7 +158,7 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     offset, max_id = int(last[0]), int(last[1])
     new_reviews = build_reviews(p).withColumn("review_id", F.col("review_id") + F.lit(offset))
     log.write("reviews", batch_id, new_reviews)
-    n_reviews = log.spark.read.parquet(f"{log.path('reviews')}/batch_id={batch_id}").count()
+    n_reviews = log.written("reviews", batch_id).count()
 
     # Categories: ids seen before keep their first name and parent.
     seen_old = log.before("_seen_categories", batch_id, "source_id int")
@@ -153,7 +174,7 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
         F.col("name").alias("category_name"),
     )
     log.write("categories", batch_id, new_cats)
-    cats_new = log.spark.read.parquet(f"{log.path('categories')}/batch_id={batch_id}")
+    cats_new = log.written("categories", batch_id)
     all_cats = cats_old.unionByName(cats_new)
     n_cats = cats_new.count()
     log.write(
@@ -223,9 +244,7 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
 
 def _latest_products(log: CatalogLog, batch_id: int) -> DataFrame:
     """Products as of the batches before ``batch_id``: the latest row per ASIN."""
-    if not log._exists("products"):
-        return log.spark.createDataFrame([], _schema_text("products"))
-    raw = log.spark.read.parquet(log.path("products")).where(F.col("batch_id") < batch_id)
+    raw = log.before("products", batch_id, _schema_text("products"), keep_batch=True)
     cols = [c for c in raw.columns if c not in ("asin", "batch_id")]
     latest = raw.groupBy("asin").agg(F.max(F.struct("batch_id", *cols)).alias("_l"))
     return latest.select("asin", *[F.col("_l." + c).alias(c) for c in cols])

@@ -12,7 +12,7 @@ from shelfwise.operators import extract as X
 from shelfwise.operators import normalize as N
 from shelfwise.plans import dashboard as B
 from shelfwise.plans.ingest import LoadRejected, ingest
-from shelfwise.sinks.files import export_csv, write_tables
+from shelfwise.sinks.files import export_csv, publish_catalog, write_tables
 from shelfwise.sources.catalog import load_catalog, load_stored_catalog
 from shelfwise.sources.dump import read_dump_text
 from tests.conftest import dump_frame
@@ -22,7 +22,7 @@ from tests.test_golden_dump import GOLDEN
 def test_write_tables_round_trip_twice(spark, data_root, scratch):
     cat = load_catalog(spark, str(data_root / "odd"))
     for _ in range(2):
-        counts = write_tables(spark, cat.tables(), scratch)
+        counts = publish_catalog(spark, cat.tables(), scratch)
     back = load_catalog(spark, scratch)
     for name, df in cat.tables().items():
         assert counts[name] == df.count()
@@ -104,3 +104,13 @@ def test_text_reader_matches_line_table(spark, scratch):
     assert [r["line"].rstrip("\r") for r in lines[:-1]] == want
     assert lines[-1]["line"] == "  title: bad � byte"
     assert {r["file_name"] for r in lines} == {"catalog_000.txt"}
+
+
+def test_unfinished_version_is_never_read(spark, data_root, scratch):
+    from shelfwise.sinks import versioned as V
+
+    cat = load_catalog(spark, str(data_root / "odd"))
+    publish_catalog(spark, cat.tables(), scratch)
+    stale = f"{scratch}/{V.VERSIONS}/{V.new_version_name()}"
+    write_tables(spark, {"products": cat.products.limit(1)}, stale)
+    assert load_catalog(spark, scratch).products.count() == cat.products.count()

@@ -75,3 +75,15 @@ def test_bad_file_stops_the_stream_and_writes_nothing(spark, scratch):
     log = SI.CatalogLog(spark, catalog)
     assert sorted(r["asin"] for r in log.current("products").collect()) == ["A1", "A2", "A3", "A4"]
     assert log.current("reviews").count() == 6
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    from shelfwise.streaming.changelog import batch_writer, read_latest
+
+    target = os.path.join(scratch, "changes")
+    write = batch_writer(target)
+    # Made-up counts for two keys; batch 1 is written twice, as after a restart.
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0)
+    write(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
+    write(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
+    assert sorted(tuple(r) for r in read_latest(spark, target, ["k"], ["n"]).collect()) == [("a", 5), ("b", 2)]
