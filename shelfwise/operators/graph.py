@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import rounded_mean
-from shelfwise.plans.joins import broadcast_if_small
+from shelfwise.plans.joins import HOT_SHARE, broadcast_if_small, hot_keys, salted_join
 from shelfwise.session import checkpoint_base
 
 
@@ -161,15 +161,16 @@ def _both_ways(e: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, hubs: list) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour-or-self."""
     both = _both_ways(e)
     m = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    larger = both.where(F.col("v") > F.col("u"))
+    out = salted_join(larger, m, "u", "v", hubs).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _undirected(out)
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hubs: list) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them.
 
     Every edge is re-emitted by its larger end, so the new edge set replaces
@@ -178,7 +179,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     both = _both_ways(e)
     smaller = both.where(F.col("v") < F.col("u"))
     m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    spokes = salted_join(smaller, m, "u", "v", hubs).select(F.col("v").alias("u"), F.col("m").alias("v"))
     hub = m.select("u", F.col("m").alias("v"))
     return _undirected(spokes.unionByName(hub))
 
@@ -195,12 +196,15 @@ def similar_product_components(related: DataFrame) -> DataFrame:
     (Connected Components in MapReduce and Beyond, 2014) until the edge set is
     a set of stars around each component's smallest ASIN. Every ASIN in either
     column appears, with ``component_id`` (smallest ASIN of its component) and
-    ``component_size``.
+    ``component_size``. Hub ASINs (many links) are salted in the star joins,
+    and so is a giant component when sizes are attached.
     """
-    nodes = related.select(F.explode(F.array("product1_asin", "product2_asin")).alias("asin")).distinct()
+    ends = related.select(F.explode(F.array("product1_asin", "product2_asin")).alias("asin"))
+    nodes = ends.distinct()
+    hubs = hot_keys(ends, "asin")
     e = _cut(_undirected(related.select(F.col("product1_asin").alias("u"), F.col("product2_asin").alias("v"))))
     while True:
-        after = _cut(_small_star(_large_star(e)))
+        after = _cut(_small_star(_large_star(e, hubs), hubs))
         if _same_edges(e, after):
             break
         e = after
@@ -209,10 +213,18 @@ def similar_product_components(related: DataFrame) -> DataFrame:
         "asin", F.least(F.col("asin"), F.coalesce(F.col("m"), F.col("asin"))).alias("component_id")
     )
     comp = _cut(comp)
-    sizes = broadcast_if_small(
-        comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    sizes = _cut(comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size")))
+    total = comp.count()
+    giants = [
+        r[0]
+        for r in sizes.where(F.col("component_size") >= max(1, int(total * HOT_SHARE)))
+        .select("component_id")
+        .limit(int(1 / HOT_SHARE) + 1)
+        .collect()
+    ]
+    return salted_join(comp, sizes, "component_id", "asin", giants).select(
+        "asin", "component_id", "component_size"
     )
-    return comp.join(sizes, "component_id").select("asin", "component_id", "component_size")
 
 
 CATEGORY_ANCESTOR_CLOSURE_SQL = """
