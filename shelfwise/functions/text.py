@@ -22,9 +22,11 @@ WS_CHARS = "".join(chr(c) for c in WS_CODEPOINTS)
 WS_CLASS = "[" + "".join(f"\\x{{{c:X}}}" for c in WS_CODEPOINTS) + "]"
 NON_WS_CLASS = "[^" + WS_CLASS[1:]
 
-# Field prefixes, tested on the lower-cased stripped line, in this order.
+# Line prefixes, tested on the lower-cased stripped line in this order.
 OPEN_PREFIX = "id:"
-FIELD_PREFIXES = ("asin:", "title:", "group:")
+ASIN_PREFIX = "asin:"
+TITLE_PREFIX = "title:"
+GROUP_PREFIX = "group:"
 SALESRANK_PREFIX = "salesrank:"
 SIMILAR_PREFIX = "similar:"
 SUMMARY_PREFIX = "reviews: total:"

@@ -29,10 +29,6 @@ def _exceeds_int(c: Column) -> Column:
     return F.coalesce(T.is_ascii_digits(c) & T.digits_exceed_int(c), F.lit(False))
 
 
-def _rules(table: str, counts: dict[str, Column]) -> list[tuple[str, str, Column]]:
-    return [(table, rule, c) for rule, c in counts.items()]
-
-
 def check_constraints(dump: DataFrame | ParsedDump) -> DataFrame:
     """One row per (``table_name``, ``rule``) with ``n_violations``, zeros included.
 
@@ -41,7 +37,6 @@ def check_constraints(dump: DataFrame | ParsedDump) -> DataFrame:
     opening and summary line of the dump.
     """
     p = as_parsed(dump)
-    spark = p.dump_lines.sparkSession
     v = valid_records(p)
 
     product_rules = v.agg(

@@ -84,9 +84,9 @@ def line_kind(text: Column) -> Column:
     low = F.lower(text)
     return (
         F.when(low.startswith(T.OPEN_PREFIX), F.lit(OPEN))
-        .when(low.startswith("asin:"), F.lit(ASIN))
-        .when(low.startswith("title:"), F.lit(TITLE))
-        .when(low.startswith("group:"), F.lit(GROUP))
+        .when(low.startswith(T.ASIN_PREFIX), F.lit(ASIN))
+        .when(low.startswith(T.TITLE_PREFIX), F.lit(TITLE))
+        .when(low.startswith(T.GROUP_PREFIX), F.lit(GROUP))
         .when(low.startswith(T.SALESRANK_PREFIX), F.lit(SALESRANK))
         .when(low.startswith(T.SIMILAR_PREFIX), F.lit(SIMILAR))
         .when(text.contains("|"), F.lit(PATH))
@@ -113,6 +113,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+# Bounds of the lines per numbering block.
+MIN_BLOCK, MAX_BLOCK = 1 << 10, 1 << 20
+
+
 def auto_block_size(dump_lines: DataFrame) -> int:
     """Lines per numbering block: about four blocks per core, within [2^10, 2^20].
 
@@ -124,9 +128,6 @@ def auto_block_size(dump_lines: DataFrame) -> int:
     return int(min(MAX_BLOCK, max(MIN_BLOCK, -(-n // (4 * cores)))))
 
 
-MIN_BLOCK, MAX_BLOCK = 1 << 10, 1 << 20
-
-
 def tag_lines(dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Stripped, classified lines with their record number.
 

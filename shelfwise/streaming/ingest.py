@@ -44,12 +44,14 @@ from shelfwise.schema import CATALOG_TABLES
 from shelfwise.sinks import versioned as V
 from shelfwise.sources.dump import DUMP_LINES_SCHEMA
 
-STATE_TABLES = ("_seen_categories", "_valid_asins", "_link_candidates", "_offsets")
-
-
 class CatalogLog:
     """The batch-partitioned tables of an incrementally loaded catalog.
 
+    Besides the six catalog tables it keeps four of its own: every category id
+    seen (``_seen_categories``, blank names included), every valid ASIN
+    (``_valid_asins``), every link candidate (``_link_candidates``) and the
+    last review and category ids of each batch (``_offsets``).
+
     Each batch writes ``table/batch_id=N/attempt=A`` for every table and then
     commits attempt ``A``; only committed attempts are read.
     """
