@@ -236,8 +236,8 @@ def top_categories_by_helpfulness(
 ) -> DataFrame:
     """The ``k`` categories with the highest mean helpful count, direct plus children.
 
-    A review is counted again for every child category that holds its product,
-    as the report has always done; :func:`shelfwise.operators.graph.category_subtree_totals`
+    By definition a review is counted again for every child category that
+    holds its product; :func:`shelfwise.operators.graph.category_subtree_totals`
     counts each review once.
     """
     direct = category_direct_totals(product_category, reviews, min_rating)

@@ -14,7 +14,7 @@ from shelfwise.operators import extract as X
 from shelfwise.operators import normalize as N
 from shelfwise.operators import quality as Q
 from shelfwise.sources.dump import read_dump_lines
-from tests import reference_parser as ref
+from tests import plain_parser as ref
 from tests.conftest import dump_frame
 
 # Invented records, made up for the test, each probing one grammar rule.
