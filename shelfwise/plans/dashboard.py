@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,16 +55,22 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def run_reports(
     reports: dict[str, DataFrame], out: str | None = None, file_suffix: Callable[[str], str] | None = None
 ) -> list[tuple[str, int, bool]]:
-    """Count (and with ``out`` set, export) each report; one action per report."""
-    rows = []
-    for name, df in reports.items():
+    """Count (and with ``out`` set, export) each report.
+
+    The reports are independent, so they run as concurrent Spark jobs; rows
+    come back in the order of ``reports`` and any failure raises.
+    """
+
+    def one(name: str) -> tuple[str, int, bool]:
+        df = reports[name]
         if out is None:
-            rows.append((name, df.count(), False))
-        else:
-            fname = file_suffix(name) if file_suffix else name
-            n, written = export_csv(df, out, fname)
-            rows.append((name, n, written))
-    return rows
+            return name, df.count(), False
+        n, written = export_csv(df, out, file_suffix(name) if file_suffix else name)
+        return name, n, written
+
+    with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+        futures = [pool.submit(one, name) for name in reports]
+        return [f.result() for f in futures]
 
 
 def global_dashboard(spark: SparkSession, cat: Catalog, out: str | None = None) -> DataFrame:
