@@ -66,6 +66,15 @@ class ParsedDump:
         self.tagged = self.tagged.checkpoint(eager=True)
         return self
 
+    def materialize(self) -> ParsedDump:
+        """Build the record table and the first-seen categories now, one job each.
+
+        Done before concurrent jobs share them, so each is built once.
+        """
+        self._records = self.records
+        self._first_seen = self.first_seen
+        return self
+
     def unpersist(self) -> None:
         for df in (self.tagged, self._records, self._first_seen):
             if df is not None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ class LoadRejected(RuntimeError):
     """The dump broke at least one load rule; nothing was written."""
 
 
-def normalised_tables(p: ParsedDump) -> dict[str, DataFrame]:
+def normalised_tables(p: ParsedDump, categories: DataFrame | None = None) -> dict[str, DataFrame]:
     """The six catalog tables derived from a parsed dump, in the stored schema."""
-    cats = build_categories(p).checkpoint(eager=True)
+    cats = categories if categories is not None else build_categories(p).checkpoint(eager=True)
     return {
         "products": build_products(p).withColumn("source_id", F.col("source_id").cast("long")),
         "reviews": build_reviews(p),
@@ -59,7 +60,10 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
     """Check the whole dump, then replace the six tables under ``folder``.
 
     The dump is classified and numbered once, checkpointed to the shared
-    checkpoint folder, and read from there by every derived table.
+    checkpoint folder, and read from there by every derived table. The checks
+    run alongside the category numbering, and the summary alongside the
+    writes, as concurrent Spark jobs; nothing is written before the checks
+    pass.
     Any rule violation raises :class:`LoadRejected` before a file is written.
     Otherwise the six tables are published as a new complete version of the
     catalog, replacing the earlier one for every reader at once; a load that
@@ -68,12 +72,17 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
     The load summary (categories found, valid product records, related pairs)
     is logged. Returns (``table_name``, ``n_rows``) read back from storage.
     """
-    p = ParsedDump(dump_lines).checkpoint()
-    bad = violations(p)
+    p = ParsedDump(dump_lines).checkpoint().materialize()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checked = pool.submit(violations, p)
+        numbered = pool.submit(lambda: build_categories(p).checkpoint(eager=True))
+        bad, cats = checked.result(), numbered.result()
     if bad:
         detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
         raise LoadRejected(f"dump rejected, nothing written: {detail}")
-    counts = publish_catalog(spark, normalised_tables(p), folder)
-    summary = {r["metric"]: r["value"] for r in load_summary(p).collect()}
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        summary_job = pool.submit(lambda: {r["metric"]: r["value"] for r in load_summary(p).collect()})
+        counts = publish_catalog(spark, normalised_tables(p, cats), folder)
+        summary = summary_job.result()
     log.info("load summary: %s; tables: %s", summary, counts)
     return table_counts(spark, counts)
