@@ -22,6 +22,7 @@ a load rule raises before anything of it is written, which stops the stream.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -122,12 +123,40 @@ def merge_file(log: CatalogLog, lines: DataFrame, batch_id: int) -> None:
 
 def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     current_old = _latest_products(log, batch_id)
+    _check(p, current_old)
 
-    # Checks: the file's own rules, and source ids shared across files.
+    # The last review and category ids of every batch are kept in a
+    # one-row-per-batch table, so no batch re-reads earlier tables for them.
+    ids_old = log.before("_offsets", batch_id, "max_review_id long, max_category_id long")
+    last = ids_old.agg(
+        F.coalesce(F.max("max_review_id"), F.lit(0)), F.coalesce(F.max("max_category_id"), F.lit(0))
+    ).first()
+    offset, max_id = int(last[0]), int(last[1])
+
+    # The four merges are independent, so they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        products = pool.submit(_merge_products, log, p, batch_id, current_old)
+        reviews = pool.submit(_merge_reviews, log, p, batch_id, offset)
+        categories = pool.submit(_merge_categories, log, p, batch_id, max_id)
+        links = pool.submit(_merge_links, log, p, batch_id)
+        for done in (products, links):
+            done.result()
+        n_reviews, n_cats = reviews.result(), categories.result()
+    log.write(
+        "_offsets",
+        batch_id,
+        log.spark.createDataFrame(
+            [(offset + n_reviews, max_id + n_cats)], "max_review_id long, max_category_id long"
+        ),
+    )
+
+
+def _check(p: ParsedDump, current_old: DataFrame) -> None:
+    """Raise when the file breaks a load rule or reuses another product's source id."""
     bad = check_constraints(p).where(F.col("n_violations") > 0).collect()
-    new_products = build_products(p, strict=False)
     merged_ids = (
-        new_products.select("asin", F.col("source_id").cast("long").alias("new_id"))
+        build_products(p, strict=False)
+        .select("asin", F.col("source_id").cast("long").alias("new_id"))
         .join(current_old.select("asin", "source_id"), "asin", "full")
         .select("asin", F.coalesce("source_id", "new_id").alias("source_id"))
     )
@@ -139,9 +168,10 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     if problems:
         raise LoadRejected(f"dump file rejected, nothing written: {', '.join(problems)}")
 
-    # Products: upsert by ASIN, keeping the first source id.
-    strict_new = build_products(p)
-    upsert = strict_new.join(
+
+def _merge_products(log: CatalogLog, p: ParsedDump, batch_id: int, current_old: DataFrame) -> None:
+    """Upsert by ASIN, keeping the first source id."""
+    upsert = build_products(p).join(
         current_old.select("asin", F.col("source_id").alias("_old_id")), "asin", "left"
     ).select(
         F.coalesce("_old_id", F.col("source_id").cast("long")).alias("source_id"),
@@ -150,19 +180,20 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     )
     log.write("products", batch_id, upsert)
 
-    # Reviews: ids continue after the existing ones. The last review and
-    # category ids of every batch are kept in a one-row-per-batch table, so
-    # no batch re-reads the earlier tables to find them.
-    ids_old = log.before("_offsets", batch_id, "max_review_id long, max_category_id long")
-    last = ids_old.agg(
-        F.coalesce(F.max("max_review_id"), F.lit(0)), F.coalesce(F.max("max_category_id"), F.lit(0))
-    ).first()
-    offset, max_id = int(last[0]), int(last[1])
+
+def _merge_reviews(log: CatalogLog, p: ParsedDump, batch_id: int, offset: int) -> int:
+    """Append the file's reviews with ids after ``offset``; returns how many."""
     new_reviews = build_reviews(p).withColumn("review_id", F.col("review_id") + F.lit(offset))
     log.write("reviews", batch_id, new_reviews)
-    n_reviews = log.written("reviews", batch_id).count()
+    return log.written("reviews", batch_id).count()
+
 
-    # Categories: ids seen before keep their first name and parent.
+def _merge_categories(log: CatalogLog, p: ParsedDump, batch_id: int, max_id: int) -> int:
+    """Add categories first seen in the file, their edges and the memberships.
+
+    Ids seen before keep their first name and parent. Returns the number of
+    new categories.
+    """
     seen_old = log.before("_seen_categories", batch_id, "source_id int")
     first = category_first_seen(p).join(seen_old, "source_id", "left_anti").persist(
         StorageLevel.MEMORY_AND_DISK
@@ -178,23 +209,18 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     log.write("categories", batch_id, new_cats)
     cats_new = log.written("categories", batch_id)
     all_cats = cats_old.unionByName(cats_new)
-    n_cats = cats_new.count()
-    log.write(
-        "_offsets",
-        batch_id,
-        log.spark.createDataFrame(
-            [(offset + n_reviews, max_id + n_cats)], "max_review_id long, max_category_id long"
-        ),
-    )
 
-    ids = all_cats.select(F.col("category_source_id").alias("sid"), "category_id")
+    child = all_cats.select(
+        F.col("category_source_id").alias("source_id"), F.col("category_id").alias("child_category_id")
+    )
+    parent = all_cats.select(
+        F.col("category_source_id").alias("parent_source_id"),
+        F.col("category_id").alias("parent_category_id"),
+    )
     edges = (
         first.where(F.col("parent_source_id").isNotNull() & (F.col("parent_source_id") != 0))
-        .join(ids.withColumnRenamed("sid", "source_id").withColumnRenamed("category_id", "child_category_id"), "source_id")
-        .join(
-            ids.withColumnRenamed("sid", "parent_source_id").withColumnRenamed("category_id", "parent_category_id"),
-            "parent_source_id",
-        )
+        .join(child, "source_id")
+        .join(parent, "parent_source_id")
         .where(F.col("parent_category_id") != F.col("child_category_id"))
         .select("parent_category_id", "child_category_id")
         .distinct()
@@ -202,7 +228,6 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
     log.write("category_hierarchy", batch_id, edges)
     first.unpersist()
 
-    # Memberships accumulate.
     members_old = log.before("product_category", batch_id, _schema_text("product_category"))
     members = (
         build_product_category(p, all_cats.select(F.col("category_id"), "category_source_id"))
@@ -210,11 +235,15 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
         .join(members_old, ["product_asin", "category_id"], "left_anti")
     )
     log.write("product_category", batch_id, members)
+    return cats_new.count()
+
 
-    # Links: added once both ends are valid, in whichever batch that happens.
+def _merge_links(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
+    """Add links once both ends are valid, in whichever batch that happens."""
     valid_old = log.before("_valid_asins", batch_id, "asin string")
     valid_new = valid_asins(p).join(valid_old, "asin", "left_anti")
     log.write("_valid_asins", batch_id, valid_new)
+    valid_new = log.written("_valid_asins", batch_id)
     valid_all = valid_old.unionByName(valid_new)
     cand_old = log.before("_link_candidates", batch_id, "product1_asin string, product2_asin string")
     cand_file = (
