@@ -12,7 +12,7 @@ from shelfwise.sources.catalog import load_catalog
 
 
 def test_closure_depth_with_cycle_and_missing_parent(spark):
-    # Forest 1 -> 2 -> 3, a repeated edge, a cycle 7 <-> 8, and 9 whose parent 99 is no category.
+    # A made-up forest: 1 -> 2 -> 3, a repeated edge, a cycle 7 <-> 8, and 9 whose parent 99 is no category.
     h = spark.createDataFrame(
         [(1, 2), (2, 3), (2, 3), (7, 8), (8, 7), (99, 9)], "parent_category_id long, child_category_id long"
     )
