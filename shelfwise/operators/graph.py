@@ -146,13 +146,12 @@ def category_subtree_totals(
     )
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Distinct undirected edges as (``lo``, ``hi``), self-loops dropped."""
-    return (
-        edges.select(F.least("u", "v").alias("lo"), F.greatest("u", "v").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .distinct()
+def _undirected(edges: DataFrame, distinct: bool = True) -> DataFrame:
+    """Undirected edges as (``lo``, ``hi``), self-loops dropped, by default distinct."""
+    out = edges.select(F.least("u", "v").alias("lo"), F.greatest("u", "v").alias("hi")).where(
+        F.col("lo") != F.col("hi")
     )
+    return out.distinct() if distinct else out
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -162,12 +161,15 @@ def _both_ways(e: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame, hubs: list) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbour-or-self."""
+    """Connect every larger neighbour of a node to the node's smallest neighbour-or-self.
+
+    Repeated edges are left for the small-star step that always follows.
+    """
     both = _both_ways(e)
     m = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
     out = salted_join(larger, m, "u", "v", hubs).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _undirected(out)
+    return _undirected(out, distinct=False)
 
 
 def _small_star(e: DataFrame, hubs: list) -> DataFrame:
