@@ -27,9 +27,18 @@ CSV_OPTIONS = {
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> None:
-    """Write one table as a new folder, files sorted by the table's key."""
+    """Write one table as a new folder, files range-partitioned and sorted by its key.
+
+    Each file then covers its own key range, so Parquet min/max statistics let
+    a lookup or per-product report skip nearly every file. Keys end in a
+    unique column (reviews: product, then review id), so even a product with a
+    third of all reviews is split over several files.
+    """
     keys = [k for k in SORT_KEYS.get(name, []) if k in df.columns]
-    out = df.sortWithinPartitions(*keys) if keys else df
+    out = df
+    if keys:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     out.write.mode("errorifexists").parquet(table_path(folder, name))
 
 
