@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text as T
-from shelfwise.session import checkpoint_base
+from shelfwise.session import materialize
 from shelfwise.sources import dump as D
 
 
@@ -31,9 +31,9 @@ class ParsedDump:
         self._first_seen: DataFrame | None = None
         self._mode: str | None = None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if self._mode == "checkpoint":
-            return df.checkpoint(eager=True)
+            return materialize(df, name)
         if self._mode == "persist":
             return df.persist(StorageLevel.MEMORY_AND_DISK)
         return df
@@ -41,13 +41,13 @@ class ParsedDump:
     @property
     def records(self) -> DataFrame:
         if self._records is None:
-            self._records = self._keep(D.record_table(self.tagged))
+            self._records = self._keep(D.record_table(self.tagged), "dump-records")
         return self._records
 
     @property
     def first_seen(self) -> DataFrame:
         if self._first_seen is None:
-            self._first_seen = self._keep(D.first_seen_categories(self.tagged))
+            self._first_seen = self._keep(D.first_seen_categories(self.tagged), "dump-categories")
         return self._first_seen
 
     def persist(self) -> ParsedDump:
@@ -58,12 +58,12 @@ class ParsedDump:
     def checkpoint(self) -> ParsedDump:
         """Write the tagged lines (and later the derived tables) to the checkpoint folder.
 
-        Every later operator reads them from there: the dump is scanned and
-        classified once, and a lost executor never forces a re-parse.
+        They are stored as Parquet tables there, and every later operator reads
+        them back: the dump is scanned and classified once, and a lost executor
+        never forces a re-parse.
         """
-        checkpoint_base(self.dump_lines.sparkSession)
         self._mode = "checkpoint"
-        self.tagged = self.tagged.checkpoint(eager=True)
+        self.tagged = materialize(self.tagged, "dump-lines")
         return self
 
     def materialize(self) -> ParsedDump:

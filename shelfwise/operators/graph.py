@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import rounded_mean
 from shelfwise.plans.joins import HOT_SHARE, broadcast_if_small, hot_keys, salted_join
-from shelfwise.session import checkpoint_base
+from shelfwise.session import checkpoint_base, materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
+    """Checkpoint a small round result (category forest) in the checkpoint folder."""
     checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _cut_large(df: DataFrame) -> DataFrame:
+    """Write a round result that grows with the data (graph edges) as a Parquet table."""
+    return materialize(df, "graph-round")
+
+
 def category_ancestor_closure(hierarchy: DataFrame) -> DataFrame:
     """Every (ancestor, descendant) pair reachable by one or more edges, with the fewest edges.
 
@@ -204,9 +209,9 @@ def similar_product_components(related: DataFrame) -> DataFrame:
     ends = related.select(F.explode(F.array("product1_asin", "product2_asin")).alias("asin"))
     nodes = ends.distinct()
     hubs = hot_keys(ends, "asin")
-    e = _cut(_undirected(related.select(F.col("product1_asin").alias("u"), F.col("product2_asin").alias("v"))))
+    e = _cut_large(_undirected(related.select(F.col("product1_asin").alias("u"), F.col("product2_asin").alias("v"))))
     while True:
-        after = _cut(_small_star(_large_star(e, hubs), hubs))
+        after = _cut_large(_small_star(_large_star(e, hubs), hubs))
         if _same_edges(e, after):
             break
         e = after
@@ -214,8 +219,8 @@ def similar_product_components(related: DataFrame) -> DataFrame:
     comp = nodes.join(label.withColumnRenamed("u", "asin"), "asin", "left").select(
         "asin", F.least(F.col("asin"), F.coalesce(F.col("m"), F.col("asin"))).alias("component_id")
     )
-    comp = _cut(comp)
-    sizes = _cut(comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size")))
+    comp = _cut_large(comp)
+    sizes = _cut_large(comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size")))
     total = comp.count()
     giants = [
         r[0]

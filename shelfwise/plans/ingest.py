@@ -19,6 +19,7 @@ from shelfwise.operators.normalize import (
 )
 from shelfwise.operators.quality import check_constraints, load_summary
 from shelfwise.sinks.files import publish_catalog
+from shelfwise.session import materialize
 from shelfwise.sources.catalog import table_counts
 
 
@@ -31,7 +32,7 @@ class LoadRejected(RuntimeError):
 
 def normalised_tables(p: ParsedDump, categories: DataFrame | None = None) -> dict[str, DataFrame]:
     """The six catalog tables derived from a parsed dump, in the stored schema."""
-    cats = categories if categories is not None else build_categories(p).checkpoint(eager=True)
+    cats = categories if categories is not None else materialize(build_categories(p), "categories")
     return {
         "products": build_products(p).withColumn("source_id", F.col("source_id").cast("long")),
         "reviews": build_reviews(p),
@@ -75,7 +76,7 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
     p = ParsedDump(dump_lines).checkpoint().materialize()
     with ThreadPoolExecutor(max_workers=2) as pool:
         checked = pool.submit(violations, p)
-        numbered = pool.submit(lambda: build_categories(p).checkpoint(eager=True))
+        numbered = pool.submit(lambda: materialize(build_categories(p), "categories"))
         bad, cats = checked.result(), numbered.result()
     if bad:
         detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)

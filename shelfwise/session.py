@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins at run
 # time (broadcasting small sides, splitting skewed partitions even when that
@@ -57,3 +57,15 @@ def checkpoint_base(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's output."""
     return f"{checkpoint_base(spark)}/shelfwise/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but stores compressed columns, so
+    a parsed dump costs a fraction of its row-serialised size, and later jobs
+    read only the columns they use. Each call writes a new folder.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
