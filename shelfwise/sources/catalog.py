@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,28 +44,43 @@ def read_table(spark: SparkSession, folder: str, name: str, resolved: bool = Fal
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-@dataclass
+def _table(name: str) -> property:
+    def get(self: Catalog) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._folder, name, resolved=True)
+        return self._tables[name]
+
+    return property(get, doc=f"The ``{name}`` table, read and checked on first use.")
+
+
 class Catalog:
-    """The six catalog tables."""
+    """The six catalog tables of one folder (its live version), read lazily.
+
+    A job that needs one table reads and checks only that table.
+    """
+
+    products = _table("products")
+    reviews = _table("reviews")
+    categories = _table("categories")
+    category_hierarchy = _table("category_hierarchy")
+    related_products = _table("related_products")
+    product_category = _table("product_category")
 
-    products: DataFrame
-    reviews: DataFrame
-    categories: DataFrame
-    category_hierarchy: DataFrame
-    related_products: DataFrame
-    product_category: DataFrame
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in CATALOG_TABLES}
 
 
 def load_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """All six tables of a stored catalog, read lazily with declared schemas.
+    """The six tables of a stored catalog with declared schemas, each read on first use.
 
     The live version is resolved once, so the six tables always match.
     """
-    where = current_folder(spark, folder)
-    return Catalog(**{name: read_table(spark, where, name, resolved=True) for name in CATALOG_TABLES})
+    return Catalog(spark, current_folder(spark, folder))
 
 
 def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

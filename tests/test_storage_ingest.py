@@ -39,7 +39,9 @@ def test_stored_catalog_schema_is_checked(spark, data_root, scratch):
     write_tables(spark, {k: v for k, v in tables.items() if k != "products"}, scratch)
     tables["products"].write.parquet(f"{scratch}/products.parquet")
     with pytest.raises(ValueError, match="salesrank"):
-        load_catalog(spark, scratch)
+        load_catalog(spark, scratch).products
+    with pytest.raises(ValueError, match="salesrank"):
+        load_stored_catalog(spark, scratch)
 
 
 def test_csv_export_round_trip(spark, data_root, scratch):
