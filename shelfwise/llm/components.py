@@ -30,21 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(``id``, ``component``) for every end of an edge (``a``, ``b``); the component is its smallest id.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014)
-    until every component is a star around its smallest id, which no step
-    changes. Each round is written to the shared checkpoint folder.
+    until every component is a star around its smallest id. Each round is
+    written to the shared checkpoint folder.
     """
-
-    def state(e: DataFrame) -> tuple:
-        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    now = materialize(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-    before = state(now)
-    while before[0]:
+    now = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    now = materialize(now, "edges")
+    while not _are_stars(now):
         now = materialize(_star(_star(now, True), False).distinct(), "edges")
-        after = state(now)
-        if after == before:
-            break
-        before = after
     return now.select(F.col("b").alias("id"), F.col("a").alias("component")).unionByName(
         now.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
     )
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is the larger end of one edge at most, and then of no other edge."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.lit(0).alias("n")), F.struct(F.col("b").alias("u"), F.lit(1).alias("n")))))
+    seen = ends.groupBy("u").agg(F.sum("n").alias("larger"), F.count(F.lit(1)).alias("all"))
+    return seen.where("larger > 0 and all > 1").isEmpty()

@@ -9,27 +9,34 @@ concentrated around the Jaccard similarity of the two shingle sets. Documents th
 on a whole band of coordinates are compared on their full sets.
 
 Large groups are never expanded into all pairs: documents with equal sets are
-first merged into one representative; the members of a band bucket are then
-compared with a few leaders, and only pairs that are still in different
-components afterwards are compared with each other.
+first merged into one representative, and the members of each band bucket are
+compared with a few leaders. Only documents that this leaves apart from most of their
+bucket are then compared with all its members, in blocks of bounded size. Pairs whose sketches
+differ too much for the wanted similarity, such as documents that share one long passage, are
+left out before their sets are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.words import distinct, mix, text_shingles
 from shelfwise.session import materialize
 
-# Leaders that a document is compared with in one pass, and passes before the
-# remaining pairs are compared all at once.
-LEADERS, PASSES = 3, 6
+# Coordinates of a sketch. Bands take the first ones; one bit of each is kept for comparing sketches.
+COORDINATES = 512
+# Leaders that a document is compared with.
+LEADERS = 3
+# Documents on either side of a block that one task compares.
+BLOCK = 256
 
 
 def sketch(items: np.ndarray, size: int) -> np.ndarray:
@@ -57,35 +64,42 @@ def sketch(items: np.ndarray, size: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """Per document: size and two checksums of its shingle set, and its band hashes."""
+    """Per document: size and two checksums of its shingle set, its band hashes and one bit of each coordinate."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
-            size, sums, keys = np.zeros(n, np.int64), np.zeros((2, n), np.uint64), []
+            size, sums, keys, bits = np.zeros(n, np.int64), np.zeros((2, n), np.uint64), [], []
             for i, shingles in enumerate(text_shingles(batch.column("text"), words)):
                 items = distinct(shingles)
                 size[i] = len(items)
                 sums[:, i] = items.sum(dtype=np.uint64), mix(items + np.uint64(1)).sum(dtype=np.uint64)
                 if len(items):
                     key = np.arange(bands, dtype=np.uint64)
-                    for column in sketch(items, bands * rows).reshape(bands, rows).T:
+                    coordinates = sketch(items, COORDINATES)
+                    for column in coordinates[: bands * rows].reshape(bands, rows).T:
                         key = mix(key * np.uint64(31) + column)
                     keys.append(key)
-            ends = np.concatenate([[0], np.cumsum(bands * (size > 0))]).astype(np.int32)
-            flat = np.concatenate(keys) if keys else np.empty(0, np.uint64)
+                    bits.append(np.packbits(mix(coordinates).astype(np.uint8) & 1).view(np.uint64))
+
+            def lists(parts: list[np.ndarray], length: int, filled: np.ndarray = size > 0) -> pa.Array:
+                ends = np.concatenate([[0], np.cumsum(length * filled)]).astype(np.int32)
+                flat = np.concatenate([*parts, np.empty(0, np.uint64)])
+                return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(size),
                     pa.array(sums[0].view(np.int64)),
                     pa.array(sums[1].view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))),
+                    lists(keys, bands),
+                    lists(bits, COORDINATES // 64),
                 ],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "bands"],
+                ["doc_id", "n_shingles", "sum_a", "sum_b", "bands", "bits"],
             )
 
-    schema = "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bands array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bands array<bigint>, bits array<bigint>"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, schema)
 
 
@@ -108,56 +122,90 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each document with the leaders it shares most buckets with, in other components.
+def _apart(x: str, y: str) -> Column:
+    """The number of sketch bits in which two documents differ."""
+    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(COORDINATES // 64)), F.lit(0))
+
+
+def _most_apart(percent: int) -> int:
+    """Differing bits that a pair of the wanted similarity exceeds with a chance below one in a million."""
+    share = (1 - percent / 100) / 2
+    return math.ceil(COORDINATES * share + 5 * math.sqrt(COORDINATES * share * (1 - share)))
+
 
-    A bucket's leader is its member with the smallest hash, of another seed
-    in each turn. In the first turn it is the smallest id, so that the buckets
-    of a group mostly agree on it.
+def _led(members: DataFrame) -> DataFrame:
+    """(``id``, ``bits``, ``leader``, ``met``, ``leader_bits``) of each document and each leader of its buckets.
+
+    A bucket is led by the member that meets most others over all its buckets: of a group
+    of edited copies that is the one closest to their common origin.
     """
-    rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-    leaders = materialize(
-        members.groupBy("key").agg(F.min(F.struct(rank.alias("r"), "id", "component")).alias("leader")), "leaders"
-    )
-    shared = (
-        members.join(leaders, "key")
-        .where(F.col("component") != F.col("leader.component"))
-        .groupBy("id", F.col("leader.id").alias("other"))
-        .count()
-    )
-    best = Window.partitionBy("id").orderBy(F.desc("count"), "other")
-    return (
-        shared.withColumn("place", F.row_number().over(best))
-        .where(F.col("place") <= LEADERS)
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
+    met = materialize(members.groupBy("id").agg(F.sum("n").alias("met")), "met")
+    leaders = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id", "bits")).alias("leader"))
+    leaders = materialize(leaders, "leaders")
+    led = members.join(leaders, "key").select(
+        "id", "bits", F.col("leader.id").alias("leader"), F.col("leader.met").alias("met"), F.col("leader.bits").alias("leader_bits")
     )
+    return led.distinct()
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """Buckets over several components, with the largest one and the number of open pairs."""
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        sizes.groupBy("key")
-        .agg(
-            F.max(F.struct("n", "component"))["component"].alias("largest"),
-            (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"),
-        )
-        .where("pairs > 0")
-    )
+def _nearest_leaders(led: DataFrame, most_apart: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of each document's nearest leaders and itself."""
+    near = led.where("id != leader").select("id", "leader", _apart("bits", "leader_bits").alias("apart"))
+    best = Window.partitionBy("id").orderBy("apart", "leader")
+    near = near.where(F.col("apart") <= most_apart).withColumn("place", F.row_number().over(best))
+    return near.where(F.col("place") <= LEADERS).select(F.col("leader").alias("a"), F.col("id").alias("b"))
 
 
-def _all_pairs(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Every pair of a bucket in different components; members of the largest one never meet."""
-    known = members.join(buckets.select("key", "largest"), "key")
-    rest = known.where("component != largest").select("key", F.col("id").alias("x"), F.col("component").alias("cx"))
-    every = known.select("key", F.col("id").alias("y"), F.col("component").alias("cy"))
-    return (
-        rest.join(every, "key")
-        .where("cx != cy")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
+def _linked_blocks(led: DataFrame, links: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the documents of a leader that are not yet linked to a common one.
+
+    Every document carries the best-met leader that it is linked to. Those without the most frequent
+    one among a leader's documents are compared with all of them.
+    """
+    tied = links.join(led.select(F.col("leader").alias("a"), "met").distinct(), "a").groupBy(F.col("b").alias("id"))
+    tied = materialize(tied.agg(F.max(F.struct("met", "a"))["a"].alias("tie")), "ties")
+    rows = led.select("leader", "id", "bits").join(tied, "id", "left").withColumn("tie", F.coalesce("tie", "id"))
+    rows = materialize(rows, "led")
+    ties = rows.groupBy("leader", "tie").agg(F.count(F.lit(1)).alias("n"))
+    groups = ties.groupBy("leader").agg(F.sum("n").alias("n"), F.max(F.struct("n", "tie")).alias("top")).where("n > top.n")
+    groups = groups.select(
+        "leader",
+        F.col("top.tie").alias("top"),
+        F.ceil((F.col("n") - F.col("top.n")) / BLOCK).cast("int").alias("rest_parts"),
+        F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"),
     )
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+    rows = materialize(rows.join(materialize(groups, "groups"), "leader").join(texts, "id"), "open-members")
+
+    def dealt(df: DataFrame, own: str, n: str, other: str, copies: str) -> DataFrame:
+        df = df.withColumn(own, F.pmod(F.xxhash64("id"), n)).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
+        return df.select("leader", F.col("row").cast("int"), F.col("col").cast("int"), "id", "tie", "bits", "text")
+
+    most_apart = _most_apart(percent)
+
+    def compare(rest: pd.DataFrame, every: pd.DataFrame) -> pd.DataFrame:
+        found: list[tuple[int, int]] = []
+        if len(rest) and len(every):
+            sets = [[distinct(x) for x in text_shingles(pa.array(side["text"], pa.string()), words)] for side in (rest, every)]
+            bits = [np.array(side["bits"].tolist(), np.int64) for side in (rest, every)]
+            sizes = np.array([len(y) for y in sets[1]])
+            ids, ties = every["id"].to_numpy(), every["tie"].to_numpy()
+            for x, own, own_id, tie in zip(sets[0], bits[0], rest["id"], rest["tie"], strict=True):
+                apart = np.bitwise_count(bits[1] ^ own).sum(axis=1)
+                near = np.flatnonzero((apart <= most_apart) & (ties != tie) & (100 * np.minimum(sizes, len(x)) >= percent * np.maximum(sizes, len(x))))
+                if not len(near):
+                    continue
+                flat = np.concatenate([sets[1][i] for i in near])
+                hits = x[np.minimum(np.searchsorted(x, flat), len(x) - 1)] == flat
+                both = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+                linked = near[100 * both >= percent * (len(x) + sizes[near] - both)]
+                # One link to each group of documents that are linked already.
+                found += [(own_id, i) for i in ids[linked[np.unique(ties[linked], return_index=True)[1]]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    rest = dealt(rows.where("tie != top"), "row", "rest_parts", "col", "parts").groupBy("leader", "row", "col")
+    every = dealt(rows, "col", "parts", "row", "rest_parts").groupBy("leader", "row", "col")
+    return rest.cogroup(every).applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -178,33 +226,18 @@ def near_duplicates(
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     same_set = ["n_shingles", "sum_a", "sum_b"]
     sets = materialize(filled.groupBy(same_set).agg(F.min("doc_id").alias("id")), "distinct-sets")
-    classes = materialize(filled.join(sets, same_set).select("doc_id", "id", "n_shingles", "bands"), "classes")
-    keyed = classes.where("doc_id = id").select("id", F.explode("bands").alias("key")).distinct()
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    classes = materialize(filled.join(sets, same_set).select("doc_id", "id", "bands", "bits"), "classes")
+    keyed = classes.where("doc_id = id").select("id", F.explode("bands").alias("key"), "bits")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = materialize(keyed.join(shared, "key"), "buckets")
 
     # An id with several texts ties their classes together.
-    links = classes.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    links = materialize(links.select("a", "b"), "links")
-    found = connected_components(links)
-    n_docs = None
-    for turn in range(PASSES + 1):
-        now = members.join(found.withColumnRenamed("component", "c"), "id", "left").select(
-            "id", "key", F.coalesce("c", "id").alias("component")
-        )
-        now = materialize(now, "members")
-        buckets = materialize(_open_buckets(now), "open-buckets")
-        pairs = buckets.agg(F.sum("pairs")).first()[0] or 0
-        if not pairs:
-            break
-        n_docs = n_docs or members.count()
-        last = turn == PASSES or pairs <= 2 * n_docs
-        now = now.join(buckets.select("key"), "key", "left_semi")
-        tried = materialize(_all_pairs(now, buckets) if last else _leader_pairs(now, turn), "pairs")
-        links = links.unionByName(materialize(verified(tried, docs, words, percent), "links"))
-        found = connected_components(links)
-        if last:
-            break
+    several = classes.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("a", "b")
+    led = materialize(_led(members), "led")
+    nearest = materialize(_nearest_leaders(led, _most_apart(percent)), "pairs")
+    links = materialize(verified(nearest, docs, words, percent), "links")
+    more = _linked_blocks(led, links, docs, words, percent)
+    found = connected_components(links.unionByName(more).unionByName(several))
     groups = classes.select("doc_id", "id").distinct().join(found, "id", "left")
     groups = groups.groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("component_id"))
     return (
