@@ -189,18 +189,21 @@ def _linked_blocks(led: DataFrame, links: DataFrame, docs: DataFrame, words: int
             sets = [[distinct(x) for x in text_shingles(pa.array(side["text"], pa.string()), words)] for side in (rest, every)]
             bits = [np.array(side["bits"].tolist(), np.int64) for side in (rest, every)]
             sizes = np.array([len(y) for y in sets[1]])
-            ids, ties = every["id"].to_numpy(), every["tie"].to_numpy()
-            for x, own, own_id, tie in zip(sets[0], bits[0], rest["id"], rest["tie"], strict=True):
+            ids, ties, own_ties = every["id"].to_numpy(), every["tie"].to_numpy().copy(), rest["tie"].to_numpy().copy()
+            for k, (x, own, own_id) in enumerate(zip(sets[0], bits[0], rest["id"], strict=True)):
                 apart = np.bitwise_count(bits[1] ^ own).sum(axis=1)
-                near = np.flatnonzero((apart <= most_apart) & (ties != tie) & (100 * np.minimum(sizes, len(x)) >= percent * np.maximum(sizes, len(x))))
+                near = np.flatnonzero((apart <= most_apart) & (ties != own_ties[k]) & (100 * np.minimum(sizes, len(x)) >= percent * np.maximum(sizes, len(x))))
                 if not len(near):
                     continue
                 flat = np.concatenate([sets[1][i] for i in near])
                 hits = x[np.minimum(np.searchsorted(x, flat), len(x) - 1)] == flat
                 both = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
                 linked = near[100 * both >= percent * (len(x) + sizes[near] - both)]
-                # One link to each group of documents that are linked already.
-                found += [(own_id, i) for i in ids[linked[np.unique(ties[linked], return_index=True)[1]]]]
+                for i in linked:  # only links between documents that no earlier one connects
+                    if (tie := ties[i]) != own_ties[k]:
+                        found.append((own_id, ids[i]))
+                        ties[ties == tie] = own_ties[k]
+                        own_ties[own_ties == tie] = own_ties[k]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     rest = dealt(rows.where("tie != top"), "row", "rest_parts", "col", "parts").groupBy("leader", "row", "col")
