@@ -10,7 +10,7 @@ on a whole band of coordinates are compared on their full sets.
 
 Large groups are never expanded into all pairs: documents with equal sets are
 first merged into one representative, and the members of each band bucket are
-compared with a few leaders. Only documents that this leaves apart from most of their
+compared with its leader. Only documents that this leaves apart from most of their
 bucket are then compared with all its members, in blocks of bounded size. Pairs whose sketches
 differ too much for the wanted similarity, such as documents that share one long passage, are
 left out before their sets are compared.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -33,8 +33,6 @@ from shelfwise.session import materialize
 
 # Coordinates of a sketch. Bands take the first ones; one bit of each is kept for comparing sketches.
 COORDINATES = 512
-# Leaders that a document is compared with.
-LEADERS = 3
 # Documents on either side of a block that one task compares.
 BLOCK = 256
 
@@ -103,7 +101,7 @@ def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, schema)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets have the wanted similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +114,6 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
@@ -149,14 +146,13 @@ def _led(members: DataFrame) -> DataFrame:
 
 
 def _nearest_leaders(led: DataFrame, most_apart: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of each document's nearest leaders and itself."""
+    """Pairs (``a``, ``b``) of each document's nearest leader and itself."""
     near = led.where("id != leader").select("id", "leader", _apart("bits", "leader_bits").alias("apart"))
-    best = Window.partitionBy("id").orderBy("apart", "leader")
-    near = near.where(F.col("apart") <= most_apart).withColumn("place", F.row_number().over(best))
-    return near.where(F.col("place") <= LEADERS).select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    near = near.where(F.col("apart") <= most_apart).groupBy("id").agg(F.min(F.struct("apart", "leader")).alias("best"))
+    return near.select(F.col("best.leader").alias("a"), F.col("id").alias("b"))
 
 
-def _linked_blocks(led: DataFrame, links: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked_blocks(led: DataFrame, links: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between the documents of a leader that are not yet linked to a common one.
 
     Every document carries the best-met leader that it is linked to. Those without the most frequent
@@ -174,7 +170,6 @@ def _linked_blocks(led: DataFrame, links: DataFrame, docs: DataFrame, words: int
         F.ceil((F.col("n") - F.col("top.n")) / BLOCK).cast("int").alias("rest_parts"),
         F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"),
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
     rows = materialize(rows.join(materialize(groups, "groups"), "leader").join(texts, "id"), "open-members")
 
     def dealt(df: DataFrame, own: str, n: str, other: str, copies: str) -> DataFrame:
@@ -238,8 +233,11 @@ def near_duplicates(
     several = classes.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("a", "b")
     led = materialize(_led(members), "led")
     nearest = materialize(_nearest_leaders(led, _most_apart(percent)), "pairs")
-    links = materialize(verified(nearest, docs, words, percent), "links")
-    more = _linked_blocks(led, links, docs, words, percent)
+    # Only documents that share a bucket are read again, and moved once.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = materialize(texts.join(members.select("id").distinct(), "id", "left_semi"), "texts")
+    links = materialize(verified(nearest, texts, words, percent), "links")
+    more = _linked_blocks(led, links, texts, words, percent)
     found = connected_components(links.unionByName(more).unionByName(several))
     groups = classes.select("doc_id", "id").distinct().join(found, "id", "left")
     groups = groups.groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("component_id"))
