@@ -182,7 +182,7 @@ def _linked_blocks(led: DataFrame, links: DataFrame, texts: DataFrame, words: in
         found: list[tuple[int, int]] = []
         if len(rest) and len(every):
             sets = [[distinct(x) for x in text_shingles(pa.array(side["text"], pa.string()), words)] for side in (rest, every)]
-            bits = [np.array(side["bits"].tolist(), np.int64) for side in (rest, every)]
+            bits = [np.array(side["bits"].tolist(), np.int64).view(np.uint64) for side in (rest, every)]
             sizes = np.array([len(y) for y in sets[1]])
             ids, ties, own_ties = every["id"].to_numpy(), every["tie"].to_numpy().copy(), rest["tie"].to_numpy().copy()
             for k, (x, own, own_id) in enumerate(zip(sets[0], bits[0], rest["id"], strict=True)):
