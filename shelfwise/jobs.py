@@ -135,11 +135,10 @@ def load_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the six stored tables to a fresh folder twice (a full refresh each time)."""
+    """Publish the six stored tables to a fresh folder and count them as read back."""
     cat = load_catalog(spark, data_dir)
     folder = new_work_dir(spark, "catalog-copy")
     publish_catalog(spark, cat.tables(), folder)
-    publish_catalog(spark, cat.tables(), folder)
     counts = {name: df.count() for name, df in load_catalog(spark, folder).tables().items()}
     return table_counts(spark, counts)
 

@@ -40,8 +40,9 @@ def title_pattern(text: str) -> str:
 
 def find_by_title(products: DataFrame, text: str) -> DataFrame:
     """Products whose title contains ``text``, ignoring case, with LIKE wildcards."""
-    pattern = title_pattern(text).lower()
-    return products.where(F.lower(F.col("title")).like(pattern)).select("asin", "title")
+    # Lower-casing writes a sigma at the end of a word as another letter than elsewhere.
+    pattern = title_pattern(text).lower().replace("ς", "σ")
+    return products.where(F.translate(F.lower(F.col("title")), "ς", "σ").like(pattern)).select("asin", "title")
 
 
 def resolve_product(

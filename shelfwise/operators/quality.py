@@ -71,15 +71,14 @@ def check_constraints(dump: DataFrame | ParsedDump) -> DataFrame:
 
     repeated = (
         build_products(p, strict=False)
+        .where(F.col("source_id").isNotNull())
         .groupBy("source_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("source_id_repeated"))
     )
     dump_rules = p.records.agg(
         F.count_if(~D.id_is_integer(F.col("id_text"))).alias("id_not_integer"),
-        F.count_if(F.col("avg_text").isNotNull() & ~D.average_is_number(F.col("avg_text"))).alias(
-            "average_malformed"
-        ),
+        F.coalesce(F.sum("n_malformed_averages"), F.lit(0)).alias("average_malformed"),
     )
 
     def long_rows(df: DataFrame, table: str, names: list[str]) -> DataFrame:
@@ -110,6 +109,17 @@ def check_constraints(dump: DataFrame | ParsedDump) -> DataFrame:
     return out
 
 
+def values_too_large(dump: DataFrame | ParsedDump) -> DataFrame:
+    """(``table_name``, ``rule``, ``n_violations``) of dump values that the stored tables can't hold."""
+    p = as_parsed(dump)
+    paths = p.tagged.where(F.col("text").contains("|") & F.col("text").contains("["))
+    categories = paths.agg(F.coalesce(F.sum(D.category_ids_too_large(F.col("text"))), F.lit(0)).cast("long").alias("n_violations"))
+    averages = p.records.agg(F.count_if(D.average_too_large(F.col("avg_text"))).alias("n_violations"))
+    named = [("categories", "source_id_too_large", categories), ("products", "average_too_large", averages)]
+    rows = [df.select(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), "n_violations") for t, r, df in named]
+    return rows[0].unionByName(rows[1])
+
+
 def load_summary(dump: DataFrame | ParsedDump) -> DataFrame:
     """(``metric``, ``value``): categories found, valid product records, related pairs."""
     p = as_parsed(dump)

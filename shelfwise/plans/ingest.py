@@ -17,7 +17,7 @@ from shelfwise.operators.normalize import (
     build_related_products,
     build_reviews,
 )
-from shelfwise.operators.quality import check_constraints, load_summary
+from shelfwise.operators.quality import check_constraints, load_summary, values_too_large
 from shelfwise.sinks.files import publish_catalog
 from shelfwise.session import materialize
 from shelfwise.sources.catalog import table_counts
@@ -53,7 +53,7 @@ def normalised_tables(p: ParsedDump, categories: DataFrame | None = None) -> dic
 
 def violations(p: ParsedDump) -> list[tuple[str, str, int]]:
     """The positive rule counts of a parsed dump (empty when it may be loaded)."""
-    rows = check_constraints(p).where(F.col("n_violations") > 0).collect()
+    rows = check_constraints(p).unionByName(values_too_large(p)).where(F.col("n_violations") > 0).collect()
     return [(r["table_name"], r["rule"], int(r["n_violations"])) for r in rows]
 
 

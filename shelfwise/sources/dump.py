@@ -178,7 +178,7 @@ def record_table(tagged: DataFrame) -> DataFrame:
     Columns: ``record_seq``, ``file_name``, ``first_block``, ``last_block``,
     ``id_text``, ``asin``, ``title``, ``group_name``, ``salesrank_text``,
     ``similar_count_text``, ``similar``, ``categories_count``, ``total_text``,
-    ``downloaded_text``, ``avg_text``, ``rev_before``, ``n_review_lines``.
+    ``downloaded_text``, ``avg_text``, ``n_malformed_averages``, ``rev_before``, ``n_review_lines``.
 
     Counts and block bounds come from a hash aggregate over every line; the
     "last line wins" text fields from an aggregate over the non-review lines
@@ -196,6 +196,8 @@ def record_table(tagged: DataFrame) -> DataFrame:
     )
     tokens = T.ws_tokens(text)
     names, _ = path_node_arrays(text)
+    average = F.regexp_extract(text, T.SUMMARY_PATTERN, 3)
+    malformed = (kind == SUMMARY) & ~average_is_number(average)
     fields = (
         in_record.where(kind != REVIEW)
         .groupBy("record_seq")
@@ -216,6 +218,8 @@ def record_table(tagged: DataFrame) -> DataFrame:
             _last(
                 SUMMARY, F.array(*[F.regexp_extract(text, T.SUMMARY_PATTERN, i) for i in (1, 2, 3)])
             ).alias("_summary"),
+            F.count_if(malformed).alias("n_malformed_averages"),
+            F.min(F.when(malformed, average)).alias("_malformed"),
         )
     )
     return fields.join(counts, "record_seq").select(
@@ -233,7 +237,9 @@ def record_table(tagged: DataFrame) -> DataFrame:
         F.col("categories_count").cast("int").alias("categories_count"),
         F.col("_summary")[0].alias("total_text"),
         F.col("_summary")[1].alias("downloaded_text"),
-        F.col("_summary")[2].alias("avg_text"),
+        # A malformed average stays visible when a later summary line follows.
+        F.coalesce(F.col("_malformed"), F.col("_summary")[2]).alias("avg_text"),
+        "n_malformed_averages",
         "rev_before",
         "n_review_lines",
     )
@@ -287,14 +293,25 @@ def average_is_number(avg_text: Column) -> Column:
 
 
 def average_value(avg_text: Column) -> Column:
-    """Declared average rounded to 2 decimals; a malformed number fails the job."""
+    """Declared average rounded to 2 decimals; one that is malformed or too large fails the job."""
     return (
         F.when(avg_text.isNull(), F.lit(None).cast("decimal(3,2)"))
-        .when(average_is_number(avg_text), avg_text.try_cast("decimal(3,2)"))
-        .otherwise(F.raise_error(F.concat(F.lit("malformed average rating: "), avg_text)))
+        .when(average_is_number(avg_text) & ~average_too_large(avg_text), avg_text.try_cast("decimal(3,2)"))
+        .otherwise(F.raise_error(F.concat(F.lit("malformed or too large average rating: "), avg_text)))
     )
 
 
+def average_too_large(avg_text: Column) -> Column:
+    """Whether a number doesn't fit the stored average's type."""
+    return average_is_number(avg_text) & avg_text.try_cast("decimal(3,2)").isNull()
+
+
+def category_ids_too_large(text: Column) -> Column:
+    """The number of category ids on a line that don't fit the stored type."""
+    _, ids = path_node_arrays(text)
+    return F.size(F.filter(ids, lambda x: x.try_cast("int").isNull()))
+
+
 def average_value_or_null(avg_text: Column) -> Column:
     """Declared average rounded to 2 decimals, NULL when malformed."""
     return F.when(average_is_number(avg_text), avg_text.try_cast("decimal(3,2)"))

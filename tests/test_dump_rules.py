@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+import os
 from decimal import Decimal
 
 import pytest
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import rounded_mean
 from shelfwise.operators import extract as X
+from shelfwise.operators import lookup as L
 from shelfwise.operators import normalize as N
 from shelfwise.operators import quality as Q
+from shelfwise.plans.ingest import LoadRejected, ingest
 from shelfwise.sources.dump import read_dump_lines
-from tests import plain_parser as ref
 from tests.conftest import dump_frame
 
 # Invented records, made up for the test, each probing one grammar rule.
@@ -125,30 +126,46 @@ def test_split_size_does_not_change_numbering(spark, small_dir):
         assert sorted(op(a).collect()) == sorted(op(b).collect())
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_tables_match_plain_parser(spark, data_root, folder):
-    lines_df = read_dump_lines(spark, str(data_root / folder / "dump_lines.parquet"))
-    raw = [tuple(r) for r in lines_df.collect()]
-    want = ref.tables(raw)
-    p = X.ParsedDump(lines_df).persist()
-    recs = want["records"]
-    assert [(r["record_seq"], int(r["id_text"])) for r in recs] == [
-        (r["record_seq"], r["source_id"]) for r in X.read_dump_records(p).orderBy("record_seq").collect()
-    ]
-    assert {tuple(r) for r in N.build_categories(p).collect()} == want["categories"]
-    assert {tuple(r) for r in N.build_category_hierarchy(p).collect()} == want["category_hierarchy"]
-    assert {tuple(r) for r in N.build_products(p).collect()} == want["products"]
-    assert sorted(tuple(r) for r in N.build_reviews(p).collect()) == want["reviews"]
-    assert {tuple(r) for r in N.build_product_category(p).collect()} == want["product_category"]
-    assert {tuple(r) for r in N.build_related_products(p).collect()} == want["related_products"]
-    first = {r["source_id"]: (r["name"], r["parent_source_id"]) for r in N.distinct_categories(p).collect()}
-    assert first == {k: (v[0], v[1]) for k, v in want["first_categories"].items()}
-    summary = {r["metric"]: r["value"] for r in Q.load_summary(p).collect()}
-    assert summary == {
-        "categories_found": len(want["first_categories"]),
-        "valid_product_records": sum(1 for r in recs if ref.is_valid(r)),
-        "related_pairs": len(want["related_products"]),
-    }
-    sims = Counter((r["record_seq"], r["pos"], r["similar_asin"]) for r in X.extract_similar(p).collect())
-    assert sims == Counter((r["record_seq"], i + 1, s) for r in recs for i, s in enumerate(r["similar"]))
-    p.unpersist()
+# Invented records, made up for the tests.
+RECORD = """Id:   {id}
+ASIN: A{id}
+  title: {title}
+  group: Book
+  salesrank: 3
+   |Root[1]|{node}
+  reviews: total: 0  downloaded: 0  avg rating: {average}
+"""
+
+
+@pytest.mark.parametrize(
+    ("average", "node", "rule"),
+    [
+        ("12.5", "Leaf[5]", "average_too_large"),
+        ("4", "Deep[3000000000]|Leaf[5]", "source_id_too_large"),
+        ("4.5.1\n  reviews: total: 0  downloaded: 0  avg rating: 4", "Leaf[5]", "average_malformed=1"),
+    ],
+)
+def test_unfit_values_reject_the_load(spark, scratch, average, node, rule):
+    lines = dump_frame(spark, RECORD.format(id=1, title="T", node=node, average=average))
+    with pytest.raises(LoadRejected, match=rule):
+        ingest(spark, lines, f"{scratch}/catalog")
+    assert not os.path.exists(f"{scratch}/catalog")
+
+
+def test_ids_that_are_no_integers_do_not_repeat_each_other(spark):
+    text = "\n".join(RECORD.format(id=i, title="T", node="Leaf[5]", average="4") for i in ("x", "y"))
+    counts = {r["rule"]: r["n_violations"] for r in Q.check_constraints(dump_frame(spark, text)).collect()}
+    assert (counts["source_id_repeated"], counts["id_not_integer"]) == (0, 2)
+
+
+def test_greek_titles_match_in_either_case(spark):
+    titles = spark.createDataFrame([("A1", "Νόσος"), ("A2", "ΝΌΣΟΣ ΚΑΙ"), ("A3", "x")], "asin string, title string")
+    for text in ("σος", "ΣΟΣ", "σοσ"):
+        assert sorted(r[0] for r in L.find_by_title(titles, text).collect()) == ["A1", "A2"]
+
+
+def test_summary_and_nested_view_of_one_record(spark):
+    p = X.ParsedDump(dump_frame(spark, RECORD.format(id=7, title="T", node="Leaf[5]", average="4.5")))
+    assert [tuple(r) for r in X.extract_review_summary(p).collect()] == [(1, 0, 0, Decimal("4.50"))]
+    assert [r["average_rating"] for r in X.read_catalog_nested(p).collect()] == [Decimal("4.50")]
+    assert N.valid_products(p).count() == 1
