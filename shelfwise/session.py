@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +62,40 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/shelfwise/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+# Folders written in each open block of ``temporary_tables``, innermost last.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+
+
+def materialize(df: DataFrame, name: str, result: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     This cuts lineage like ``checkpoint()`` but stores compressed columns, so
     a parsed dump costs a fraction of its row-serialised size, and later jobs
-    read only the columns they use. Each call writes a new folder.
+    read only the columns they use. Each call writes a new folder. Inside
+    ``temporary_tables`` the folder goes when the block ends; a ``result`` outlives the
+    block and goes with the one around it, if any.
     """
     path = new_work_dir(df.sparkSession, name)
+    blocks = _open_blocks.get()[: -1 if result else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside the block, also when it fails.
+
+    What the block returns must be a ``result`` or not depend on those tables.
+    """
+    made: list[str] = []
+    token = _open_blocks.set((*_open_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(token)
+        context = spark.sparkContext
+        for folder in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
