@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.words import distinct, mix, text_shingles
-from shelfwise.session import materialize
+from shelfwise.session import materialize, temporary_tables
 
 # Coordinates of a sketch. Bands take the first ones; one bit of each is kept for comparing sketches.
 COORDINATES = 512
 # Documents on either side of a block that one task compares.
 BLOCK = 256
+# Documents that are compared with one copy of their leader's text.
+LED = 4096
 
 
 def sketch(items: np.ndarray, size: int) -> np.ndarray:
@@ -101,8 +103,17 @@ def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, schema)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets have the wanted similarity."""
+def _with_roles(docs: DataFrame, members: DataFrame, nearest: DataFrame) -> DataFrame:
+    """The texts of ``members``, each with its nearest leader; leaders with the ``parts`` that their documents are dealt to."""
+    parts = nearest.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / LED).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part")
+    led = nearest.join(parts, "a").select(F.col("b").alias("id"), F.col("a").alias("leader"), part)
+    roles = members.select("id").distinct().join(led, "id", "left").join(parts.withColumnRenamed("a", "id"), "id", "left")
+    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(roles, "id")
+
+
+def _verified(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of a leader and a document whose full shingle sets have the wanted similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,9 +125,10 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                 keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
+    led = texts.where("leader is not null").select(F.col("leader").alias("a"), "part", F.col("id").alias("b"), F.col("text").alias("text_b"))
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    leaders = texts.where("parts is not null").select(F.col("id").alias("a"), each_part, F.col("text").alias("text_a"))
+    return led.join(leaders, ["a", "part"]).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _apart(x: str, y: str) -> Column:
@@ -130,19 +142,18 @@ def _most_apart(percent: int) -> int:
     return math.ceil(COORDINATES * share + 5 * math.sqrt(COORDINATES * share * (1 - share)))
 
 
-def _led(members: DataFrame) -> DataFrame:
+def _led(members: DataFrame, bits: DataFrame) -> DataFrame:
     """(``id``, ``bits``, ``leader``, ``met``, ``leader_bits``) of each document and each leader of its buckets.
 
     A bucket is led by the member that meets most others over all its buckets: of a group
     of edited copies that is the one closest to their common origin.
     """
     met = materialize(members.groupBy("id").agg(F.sum("n").alias("met")), "met")
-    leaders = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id", "bits")).alias("leader"))
+    leaders = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id")).alias("leader"))
     leaders = materialize(leaders, "leaders")
-    led = members.join(leaders, "key").select(
-        "id", "bits", F.col("leader.id").alias("leader"), F.col("leader.met").alias("met"), F.col("leader.bits").alias("leader_bits")
-    )
-    return led.distinct()
+    led = members.join(leaders, "key").select("id", F.col("leader.id").alias("leader"), F.col("leader.met").alias("met"))
+    leader_bits = bits.select(F.col("id").alias("leader"), F.col("bits").alias("leader_bits"))
+    return led.distinct().join(bits, "id").join(leader_bits, "leader")
 
 
 def _nearest_leaders(led: DataFrame, most_apart: int) -> DataFrame:
@@ -220,24 +231,29 @@ def near_duplicates(
     id is linked with nothing, has no component and is kept. Rows that
     share an id are one document with several texts.
     """
+    with temporary_tables(docs.sparkSession):
+        return materialize(_grouped(docs, words, percent, bands, rows), "near-duplicates", result=True)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, bands: int, rows: int) -> DataFrame:
     signed = materialize(signatures(docs, words, bands, rows), "signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     same_set = ["n_shingles", "sum_a", "sum_b"]
     sets = materialize(filled.groupBy(same_set).agg(F.min("doc_id").alias("id")), "distinct-sets")
     classes = materialize(filled.join(sets, same_set).select("doc_id", "id", "bands", "bits"), "classes")
-    keyed = classes.where("doc_id = id").select("id", F.explode("bands").alias("key"), "bits")
+    first = classes.where("doc_id = id")
+    keyed = first.select("id", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = materialize(keyed.join(shared, "key"), "buckets")
 
     # An id with several texts ties their classes together.
     several = classes.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("a", "b")
-    led = materialize(_led(members), "led")
+    led = materialize(_led(members, first.select("id", "bits").distinct()), "led")
     nearest = materialize(_nearest_leaders(led, _most_apart(percent)), "pairs")
-    # Only documents that share a bucket are read again, and moved once.
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    texts = materialize(texts.join(members.select("id").distinct(), "id", "left_semi"), "texts")
-    links = materialize(verified(nearest, texts, words, percent), "links")
-    more = _linked_blocks(led, links, texts, words, percent)
+    # Only documents that share a bucket are moved, together with the leader they are compared with.
+    texts = materialize(_with_roles(docs, members, nearest), "texts")
+    links = materialize(_verified(texts, words, percent), "links")
+    more = _linked_blocks(led, links, texts.select("id", "text"), words, percent)
     found = connected_components(links.unionByName(more).unionByName(several))
     groups = classes.select("doc_id", "id").distinct().join(found, "id", "left")
     groups = groups.groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("component_id"))
@@ -258,12 +274,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Of rows that share the id kept, one stays. Rows without id all stay.
     """
-    found = near_duplicates(docs, words, percent)
-    by_id = found.where("doc_id is not null").groupBy("doc_id")
-    found = materialize(by_id.agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")), "kept")
-    key = "shelfwise_doc_id"
-    dropped = found.where("not kept or n > 1").select(F.col("doc_id").alias(key))
-    again = found.where("kept and n > 1").select(F.col("doc_id").alias(key))
-    same = F.col("doc_id").cast("long") == F.col(key)
-    repeated = docs.join(again, same, "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(dropped, same, "left_anti").unionByName(repeated)
+    with temporary_tables(docs.sparkSession):
+        by_id = near_duplicates(docs, words, percent).where("doc_id is not null").groupBy("doc_id")
+        found = by_id.agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1")
+        found = materialize(found.withColumnRenamed("doc_id", "shelfwise_doc_id"), "dropped", result=True)
+    same = F.col("doc_id").cast("long") == F.col("shelfwise_doc_id")
+    left = docs.join(found, same, "left_anti")
+    again = found.where("kept")
+    if again.isEmpty():
+        return left
+    return left.unionByName(docs.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
