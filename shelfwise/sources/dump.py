@@ -15,6 +15,9 @@ even a record holding a third of all lines splits into bounded join keys.
 
 from __future__ import annotations
 
+import posixpath
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -53,11 +56,14 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     by the stripping that every parser applies. Invalid UTF-8 becomes U+FFFD. Line numbers come from the file split each line was
     read in: lines are counted per split, and a running sum over the small table
     of splits (one row per split) gives each split's first line number. The
-    file name is the last path component without a compression suffix.
+    file name is the path below the folder that all files share, without a compression
+    suffix, so files of the same name in different folders stay apart.
     """
+    text = spark.read.text(paths)
+    folders = {posixpath.dirname(re.sub("/+", "/", f)) for f in text.inputFiles()}
+    shared = len(posixpath.commonpath(folders).split("/")) if folders else 0
     raw = (
-        spark.read.text(paths)
-        .select(
+        text.select(
             F.make_valid_utf8(F.col("value")).alias("line"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
@@ -71,9 +77,10 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     offsets = splits.select(
         "_path", "_split", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    base_name = F.element_at(F.split("_path", "/"), -1)
+    parts = F.split("_path", "/+")
+    name = F.array_join(F.slice(parts, shared + 1, F.size(parts)), "/")
     return raw.join(offsets, ["_path", "_split"]).select(
-        F.regexp_replace(base_name, COMPRESSION_SUFFIX, "").alias("file_name"),
+        F.regexp_replace(name, COMPRESSION_SUFFIX, "").alias("file_name"),
         (F.col("_before") + (F.col("_mono") - F.col("_first")) + 1).alias("line_no"),
         "line",
     )

@@ -116,3 +116,11 @@ def test_unfinished_version_is_never_read(spark, data_root, scratch):
     stale = f"{scratch}/{V.VERSIONS}/{V.new_version_name()}"
     write_tables(spark, {"products": cat.products.limit(1)}, stale)
     assert load_catalog(spark, scratch).products.count() == cat.products.count()
+
+
+def test_text_files_of_the_same_name_stay_apart(spark, tmp_path):
+    for folder, line in (("a", "Id: 1"), ("b", "Id: 2")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.txt").write_text(f"{line}\n")
+    lines = read_dump_text(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
+    assert sorted(map(tuple, lines.collect())) == [("a/part.txt", 1, "Id: 1"), ("b/part.txt", 1, "Id: 2")]
