@@ -26,11 +26,3 @@ def rounded_mean(total: Column, count: Column, precision: int = 20) -> Column:
     hundredths = exact.cast("decimal(38,0)")
     signed = F.when(s < 0, -hundredths).otherwise(hundredths)
     return F.when(n > 0, (signed / 100).cast(f"decimal({precision},2)"))
-
-
-def rounded_mean_sql(total: str, count: str, precision: int = 20) -> str:
-    """DuckDB text of the same rounding, for reference queries over non-negative totals."""
-    return (
-        f"CAST(((200 * CAST({total} AS HUGEINT) + {count}) // (2 * {count})) * 0.01 "
-        f"AS DECIMAL({precision},2))"
-    )
