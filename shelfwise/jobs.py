@@ -26,6 +26,7 @@ from shelfwise.session import new_work_dir
 from shelfwise.sinks.files import publish_catalog
 from shelfwise.sources.catalog import load_catalog, load_stored_catalog as _load_stored, table_counts
 from shelfwise.sources.dump import read_dump_lines
+from shelfwise.streaming import ingest as S
 
 DEFAULT_TITLE_TEXT = "sol"
 
@@ -89,6 +90,10 @@ def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.build_products(dump(spark, data_dir))
 
 
+def product_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.product_change_log(dump(spark, data_dir))
+
+
 def build_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.build_product_category(dump(spark, data_dir))
 
@@ -130,6 +135,14 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.global_dashboard(spark, load_catalog(spark, folder))
 
 
+def ingest_text_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the folder's whole dump files, as they arrive, into a fresh catalog; one row per product."""
+    folder = new_work_dir(spark, "text-catalog")
+    files = f"{data_dir.rstrip('/')}/{{dump_files.parquet}}"  # a pattern, since a stream takes a single file only as a match
+    S.ingest_available_text(spark, S.dump_file_stream(spark, files), folder)
+    return S.product_overview(spark, folder)
+
+
 def load_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_stored(spark, data_dir)
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.reports import top_reviewers_by_group
-
 # log2 of the HyperLogLog bucket count: 2^14 buckets give a relative
 # standard error near 0.8%.
 HLL_LG_K = 14
+# Customers tracked by a frequent-items sketch.
+TRACKED = 10_000
 
 
 def _groups(products: DataFrame) -> DataFrame:
@@ -68,11 +68,20 @@ def approx_helpful_quantiles_by_group(products: DataFrame, reviews: DataFrame) -
 
 
 def approx_top_reviewers_by_group(products: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
-    """Per group: up to ``k`` customers with the most reviews and their counts.
+    """Per group: up to ``k`` customers with the most reviews, and estimates of their counts.
 
-    Counting every (group, customer) pair is affordable on Spark because counts
-    are combined on the map side per (product, customer) and the per-group cut
-    keeps k rows per task; the estimates are therefore exact.
+    One frequent-items sketch per product is merged per group, so no step holds a row for each
+    customer. A sketch that tracks ``TRACKED`` customers is off by less than 0.05 percent of the
+    group's reviews, and leaves out only customers with fewer reviews than that.
     """
-    exact = top_reviewers_by_group(products, reviews, k)
-    return exact.select("group_name", "customer_id", F.col("n_reviews").alias("est_reviews"))
+    sketch = F.expr(f"approx_top_k_accumulate(customer_id, {TRACKED})").alias("_s")
+    merged = (
+        reviews.where(F.col("customer_id").isNotNull())
+        .groupBy("product_asin")
+        .agg(sketch)
+        .join(_groups(products), "product_asin")
+        .groupBy("group_name")
+        .agg(F.expr(f"approx_top_k_combine(_s, {TRACKED})").alias("_s"))
+    )
+    top = merged.select("group_name", F.inline(F.expr(f"approx_top_k_estimate(_s, {k})")))
+    return top.select("group_name", F.col("item").alias("customer_id"), F.col("count").alias("est_reviews"))

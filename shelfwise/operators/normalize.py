@@ -7,7 +7,7 @@ are assigned by block-wise numbering, never by a window over a whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text as T
@@ -100,16 +100,11 @@ PRODUCT_COLUMNS = [
 ]
 
 
-def build_products(dump: DataFrame | ParsedDump, strict: bool = True) -> DataFrame:
-    """One product per distinct ASIN: the first valid record's id, the last one's fields.
-
-    With ``strict`` a non-integer id or malformed average fails the job; without
-    it such values are NULL, for the checks that count them.
-    """
-    p = as_parsed(dump)
+def _product_versions(p: ParsedDump, strict: bool) -> DataFrame:
+    """Every valid record with the stored columns of its product."""
     source_id = D.checked_source_id if strict else D.source_id_value
     average = D.average_value if strict else D.average_value_or_null
-    v = valid_records(p).select(
+    return valid_records(p).select(
         "record_seq",
         "asin",
         source_id(F.col("id_text")).alias("source_id"),
@@ -124,6 +119,39 @@ def build_products(dump: DataFrame | ParsedDump, strict: bool = True) -> DataFra
         ),
         "categories_count",
     )
+
+
+def product_change_log(dump: DataFrame | ParsedDump) -> DataFrame:
+    """What each later record of a product changed, which the load's upsert doesn't keep.
+
+    One row per valid record and attribute that differs from the previous valid record of the same ASIN:
+    ``asin``, ``record_seq``, ``previous_record_seq``, ``attribute``, ``old_value`` and ``new_value`` as text. NULL
+    equals only NULL.
+    """
+    versions = _product_versions(as_parsed(dump), strict=True)
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in PRODUCT_COLUMNS])
+    in_order = Window.partitionBy("asin").orderBy("record_seq")
+    pairs = versions.select("asin", "record_seq", values.alias("new")).select(
+        "*", F.lag("record_seq").over(in_order).alias("previous_record_seq"), F.lag("new").over(in_order).alias("old")
+    )
+    changes = F.array(
+        *[F.struct(F.lit(c).alias("attribute"), F.col("old")[c].alias("old_value"), F.col("new")[c].alias("new_value")) for c in PRODUCT_COLUMNS]
+    )
+    return (
+        pairs.where(F.col("previous_record_seq").isNotNull())
+        .select("asin", "record_seq", "previous_record_seq", F.inline(changes))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
+def build_products(dump: DataFrame | ParsedDump, strict: bool = True) -> DataFrame:
+    """One product per distinct ASIN: the first valid record's id, the last one's fields.
+
+    With ``strict`` a non-integer id or malformed average fails the job; without
+    it such values are NULL, for the checks that count them.
+    """
+    p = as_parsed(dump)
+    v = _product_versions(p, strict)
     agg = v.groupBy("asin").agg(
         F.min(F.struct("record_seq", "source_id")).alias("first"),
         F.max(F.struct("record_seq", *PRODUCT_COLUMNS)).alias("last"),

@@ -133,3 +133,92 @@ def load_summary(dump: DataFrame | ParsedDump) -> DataFrame:
         F.lit("related_pairs").alias("metric"), F.col("v").cast("long").alias("value")
     )
     return cats.unionByName(recs).unionByName(pairs)
+
+
+# Keys of the stored tables; each is unique.
+STORED_KEYS = {
+    "products": [["asin"], ["source_id"]],
+    "reviews": [["review_id"]],
+    "categories": [["category_id"], ["category_source_id"]],
+    "category_hierarchy": [["parent_category_id", "child_category_id"]],
+    "related_products": [["product1_asin", "product2_asin"]],
+    "product_category": [["product_asin", "category_id"]],
+}
+# Columns of the stored tables that name a product or a category.
+STORED_REFERENCES = {
+    "reviews": {"product_asin": "asin"},
+    "category_hierarchy": {"parent_category_id": "category_id", "child_category_id": "category_id"},
+    "related_products": {"product1_asin": "asin", "product2_asin": "asin"},
+    "product_category": {"product_asin": "asin", "category_id": "category_id"},
+}
+NULLABLE_PRODUCT_COLUMNS = ["salesrank", "total_reviews", "downloaded_reviews", "average_rating"]
+
+
+def _any(conditions: list[Column]) -> Column:
+    """Whether any condition holds; one that is NULL doesn't."""
+    out = F.lit(False)
+    for c in conditions:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
+def _repeated_rows(df: DataFrame, keys: list[list[str]]) -> DataFrame:
+    """``n``: the rows of ``df`` that share the value of one of its ``keys`` with another row."""
+    counted = df.groupBy(*dict.fromkeys(c for key in keys for c in key)).agg(F.count(F.lit(1)).alias("n"))
+    if len(keys) == 1:
+        return counted.where(F.col("n") > 1).dropna(subset=keys[0]).agg(F.sum("n").alias("n"))
+    for i, key in enumerate(keys):
+        shared = counted.dropna(subset=key).groupBy(*key).agg(F.sum("n").alias("_rows")).where(F.col("_rows") > 1)
+        counted = counted.join(shared.select(*key, F.lit(True).alias(f"_shared_{i}")), key, "left")
+    return counted.where(_any([F.col(f"_shared_{i}") for i in range(len(keys))])).agg(F.sum("n").alias("n"))
+
+
+def _dangling_rows(df: DataFrame, references: dict[str, str], known: dict[str, DataFrame]) -> DataFrame:
+    """``n``: the rows of ``df`` with a reference to a missing product or category.
+
+    Rows are counted per reference first, so a best seller's reviews meet the join as one row.
+    """
+    counted = df.groupBy(*references).agg(F.count(F.lit(1)).alias("n"))
+    for column, target in references.items():
+        there = known[target].select(F.col(target).alias(column), F.lit(True).alias("_has_" + column))
+        counted = counted.join(there, column, "left")
+    missing = [F.col(c).isNotNull() & F.col("_has_" + c).isNull() for c in references]
+    return counted.where(_any(missing)).agg(F.sum("n").alias("n"))
+
+
+def stored_catalog_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per stored table and rule with ``n_violations``, the rows that break it.
+
+    Rules: ``null`` (a required column is NULL), ``key`` (a unique value is shared), ``reference`` (a product
+    or category is missing) and ``check`` (parent and child, or the ends of a link, in the wrong relation,
+    a rating outside 1 to 5, or an ASIN or customer id that is too long). A NULL breaks only ``null``.
+    """
+    known = {
+        "asin": tables["products"].select("asin").distinct(),
+        "category_id": tables["categories"].select("category_id").distinct(),
+    }
+    ranges = {
+        "reviews": [~F.col("rating").between(1, 5)],
+        "category_hierarchy": [F.col("parent_category_id") == F.col("child_category_id")],
+        "related_products": [F.col("product1_asin") >= F.col("product2_asin")],
+    }
+    parts = []
+    for table, keys in STORED_KEYS.items():
+        df = tables[table]
+        required = [F.col(c).isNull() for c in df.columns if table != "products" or c not in NULLABLE_PRODUCT_COLUMNS]
+        too_long = [F.length(c) > MAX_KEY_LENGTH for c in df.columns if c.endswith("asin") or c == "customer_id"]
+        by_row = df.agg(
+            F.count_if(_any(required)).alias("null"), F.count_if(_any(ranges.get(table, []) + too_long)).alias("check")
+        )
+        parts.append(by_row.unpivot([], ["null", "check"], "rule", "n"))
+        parts.append(_repeated_rows(df, keys).select(F.lit("key").alias("rule"), "n"))
+        if table in STORED_REFERENCES:
+            dangling = _dangling_rows(df, STORED_REFERENCES[table], known)
+        else:
+            dangling = df.sparkSession.range(1).select(F.lit(0).alias("n"))
+        parts.append(dangling.select(F.lit("reference").alias("rule"), "n"))
+        parts[-3:] = [p.select(F.lit(table).alias("table_name"), "rule", F.coalesce("n", F.lit(0)).cast("long").alias("n_violations")) for p in parts[-3:]]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -15,9 +15,12 @@ even a record holding a third of all lines splits into bounded join keys.
 
 from __future__ import annotations
 
+import gzip
 import posixpath
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -33,6 +36,8 @@ DUMP_LINES_SCHEMA = StructType(
     ]
 )
 
+DUMP_FILES_SCHEMA = "file_name string, content binary"
+
 # Line kinds, in the order the grammar tests them.
 OPEN, ASIN, TITLE, GROUP, SALESRANK, SIMILAR = "open", "asin", "title", "group", "salesrank", "similar"
 PATH, SUMMARY, REVIEW, OTHER = "path", "summary", "review", "other"
@@ -86,6 +91,31 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+# Lines that a decoding task hands on at a time.
+DECODED_LINES = 50_000
+
+
+def decode_dump_files(files: DataFrame) -> DataFrame:
+    """The lines of whole files (``file_name``, ``content``) as a dump line table.
+
+    Content is gzip-compressed where the name ends in ``.gz``. LF, CRLF and a lone CR end a line,
+    and invalid UTF-8 becomes U+FFFD. Files are dealt out to tasks, one being decoded at a time.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("file_name"), batch.column("content"), strict=True):
+                data = content.as_py() or b""
+                lines = (gzip.decompress(data) if name.as_py().endswith(".gz") else data).splitlines()
+                for start in range(0, len(lines), DECODED_LINES):
+                    part = [line.decode("utf-8", "replace") for line in lines[start : start + DECODED_LINES]]
+                    numbers = pa.array(range(start + 1, start + len(part) + 1), pa.int64())
+                    columns = [pa.array([name.as_py()] * len(part), pa.string()), numbers, pa.array(part, pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, ["file_name", "line_no", "line"])
+
+    return files.select("file_name", "content").repartition("file_name").mapInArrow(decode, DUMP_LINES_SCHEMA)
+
+
 def line_kind(text: Column) -> Column:
     """Classify a stripped line by the first grammar rule it meets."""
     low = F.lower(text)

@@ -1,8 +1,10 @@
 """Incremental load: each arriving dump file is checked and merged into the catalog.
 
-Dump files arrive as Parquet line tables (``file_name``, ``line_no``, ``line``)
-in a source folder, in file-name order. A Structured Streaming query reads one
-file per micro-batch and a ``foreachBatch`` function merges it:
+Dump files arrive in a source folder as Parquet line tables (``file_name``,
+``line_no``, ``line``), or whole with their bytes (``file_name``, ``content``). A
+Structured Streaming query picks up what is new, and a ``foreachBatch``
+function merges the dump files one by one in file-name order, whatever their times and
+however many Parquet files hold their lines:
 
 * products are upserted by ASIN (the first source id stays, the latest
   attributes win);
@@ -12,16 +14,18 @@ file per micro-batch and a ``foreachBatch`` function merges it:
 * a similar-product link is added once both its ends are valid products,
   whichever file made them valid.
 
-Every table is stored as ``table/batch_id=N/attempt=A`` folders, and a batch
-counts only once its attempt is committed. A batch reads only committed
-earlier batches; a replay after a restart writes and commits an identical
-attempt, so nothing is lost, counted twice or overwritten. A file that breaks
-a load rule raises before anything of it is written, which stops the stream.
+Every table is stored as ``table/batch_id=N/attempt=A`` folders, one batch for
+each dump file, and a batch counts only once its attempt is committed. A batch reads only committed
+earlier batches; after a restart the files committed before are skipped,
+so nothing is lost, counted twice or overwritten. A file that breaks
+a load rule raises before anything of it is written, which stops the stream. So does a
+file of which more lines arrive after it was merged.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -38,20 +42,21 @@ from shelfwise.operators.normalize import (
     similar_entries,
     valid_asins,
 )
-from shelfwise.operators.quality import check_constraints
-from shelfwise.plans.ingest import LoadRejected
+from shelfwise.plans.ingest import LoadRejected, violations
 from shelfwise.plans.ordered import dense_number
 from shelfwise.schema import CATALOG_TABLES
+from shelfwise.session import materialize, temporary_tables
 from shelfwise.sinks import versioned as V
-from shelfwise.sources.dump import DUMP_LINES_SCHEMA
+from shelfwise.sources.dump import DUMP_FILES_SCHEMA, DUMP_LINES_SCHEMA, decode_dump_files
+
 
 class CatalogLog:
     """The batch-partitioned tables of an incrementally loaded catalog.
 
-    Besides the six catalog tables it keeps four of its own: every category id
+    Besides the six catalog tables it keeps five of its own: every category id
     seen (``_seen_categories``, blank names included), every valid ASIN
-    (``_valid_asins``), every link candidate (``_link_candidates``) and the
-    last review and category ids of each batch (``_offsets``).
+    (``_valid_asins``), every link candidate (``_link_candidates``), the
+    last review and category ids of each batch (``_offsets``) and its dump file (``_files``).
 
     Each batch writes ``table/batch_id=N/attempt=A`` for every table and then
     commits attempt ``A``; only committed attempts are read.
@@ -72,6 +77,10 @@ class CatalogLog:
     def commit(self, batch_id: int) -> None:
         V.commit_batch(self.spark, f"{self.folder}/_commits", batch_id, self.attempt)
 
+    def next_batch(self) -> int:
+        """The number of the batch after the last committed one."""
+        return max(V.committed_batches(self.spark, f"{self.folder}/_commits"), default=-1) + 1
+
     def _committed_paths(self, table: str, keep) -> list[str]:
         batches = V.committed_batches(self.spark, f"{self.folder}/_commits")
         return [V.attempt_path(self.path(table), b, a) for b, a in sorted(batches.items()) if keep(b)]
@@ -110,14 +119,28 @@ def _schema_text(table: str) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CATALOG_TABLES[table].fields)
 
 
-def merge_file(log: CatalogLog, lines: DataFrame, batch_id: int) -> None:
-    """Check one batch of dump lines, merge it into the catalog log and commit it."""
+def merge_files(log: CatalogLog, lines: DataFrame, arrival: int) -> None:
+    """Merge the dump files of one arrival in the order of their names.
+
+    Files that an interrupted run of the same arrival committed are skipped.
+    """
+    known = log.before("_files", log.next_batch(), "file_name string, arrival int")
+    names = lines.select("file_name").distinct().join(known, "file_name", "left").collect()
+    for name, earlier in sorted(tuple(r) for r in names if r["arrival"] != arrival):
+        if earlier is not None:
+            raise LoadRejected(f"dump file {name} was merged before all of its lines had arrived")
+        merge_file(log, lines.where(F.col("file_name") == name), log.next_batch(), name, arrival)
+
+
+def merge_file(log: CatalogLog, lines: DataFrame, batch_id: int, name: str, arrival: int) -> None:
+    """Check one dump file's lines, merge them into the catalog log and commit them."""
     log.begin()
     p = ParsedDump(lines).persist()
     try:
         _merge(log, p, batch_id)
     finally:
         p.unpersist()
+    log.write("_files", batch_id, log.spark.createDataFrame([(name, arrival)], "file_name string, arrival int"))
     log.commit(batch_id)
 
 
@@ -153,7 +176,7 @@ def _merge(log: CatalogLog, p: ParsedDump, batch_id: int) -> None:
 
 def _check(p: ParsedDump, current_old: DataFrame) -> None:
     """Raise when the file breaks a load rule or reuses another product's source id."""
-    bad = check_constraints(p).where(F.col("n_violations") > 0).collect()
+    bad = violations(p)
     merged_ids = (
         build_products(p, strict=False)
         .select("asin", F.col("source_id").cast("long").alias("new_id"))
@@ -162,7 +185,7 @@ def _check(p: ParsedDump, current_old: DataFrame) -> None:
     )
     shared = merged_ids.groupBy("source_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     n_shared = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    problems = [f"{r['table_name']}.{r['rule']}={r['n_violations']}" for r in bad]
+    problems = [f"{table}.{rule}={n}" for table, rule, n in bad]
     if n_shared:
         problems.append(f"products.source_id_repeated={n_shared}")
     if problems:
@@ -281,21 +304,26 @@ def _latest_products(log: CatalogLog, batch_id: int) -> DataFrame:
     return latest.select("asin", *[F.col("_l." + c).alias(c) for c in cols])
 
 
-def dump_file_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dump line files in ``source_dir`` as a stream, one file per micro-batch."""
-    return spark.readStream.schema(DUMP_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+def dump_line_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Parquet line tables in the folder ``source`` as a stream."""
+    return spark.readStream.schema(DUMP_LINES_SCHEMA).parquet(source)
 
 
-def ingest_available_files(spark: SparkSession, source_dir: str, catalog_dir: str) -> None:
-    """Merge every dump file available now into the catalog at ``catalog_dir``.
+def dump_file_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Parquet tables of whole dump files (``file_name``, ``content``) as a stream."""
+    return spark.readStream.schema(DUMP_FILES_SCHEMA).parquet(source)
 
-    Progress is kept in ``catalog_dir/_checkpoint``; calling this again later
-    continues with the files that arrived since.
-    """
-    log = CatalogLog(spark, catalog_dir)
+
+def text_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files anywhere below ``folder``, plain or gzip, as a stream of whole files."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.col("path").alias("file_name"), "content")
+
+
+def _merge_stream(spark: SparkSession, arriving: DataFrame, catalog_dir: str, merge: Callable[[DataFrame, int], None]) -> None:
     q = (
-        dump_file_stream(spark, source_dir)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_file(log, df, batch_id))
+        arriving.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{catalog_dir.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -305,6 +333,30 @@ def ingest_available_files(spark: SparkSession, source_dir: str, catalog_dir: st
         raise q.exception()
 
 
+def ingest_available_files(spark: SparkSession, source_dir: str, catalog_dir: str) -> None:
+    """Merge every dump file available now into the catalog at ``catalog_dir``.
+
+    Progress is kept in ``catalog_dir/_checkpoint``; calling this again later
+    continues with the files that arrived since.
+    """
+    log = CatalogLog(spark, catalog_dir)
+    _merge_stream(spark, dump_line_stream(spark, source_dir), catalog_dir, lambda df, n: merge_files(log, df, n))
+
+
+def ingest_available_text(spark: SparkSession, files: DataFrame, catalog_dir: str) -> None:
+    """Like :func:`ingest_available_files` for a stream of whole files (``file_name``, ``content``).
+
+    Each arrival's files are decoded once into a line table, which goes when they are merged.
+    """
+    log = CatalogLog(spark, catalog_dir)
+
+    def merge(arrived: DataFrame, arrival: int) -> None:
+        with temporary_tables(spark):
+            merge_files(log, materialize(decode_dump_files(arrived), "arrived-lines"), arrival)
+
+    _merge_stream(spark, files, catalog_dir, merge)
+
+
 def catalog_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """(``table_name``, ``n_rows``) of the incrementally loaded catalog."""
     log = CatalogLog(spark, catalog_dir)
@@ -318,3 +370,14 @@ def catalog_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def product_overview(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """One row per product of the incrementally loaded catalog, with its numbers of reviews, links and categories."""
+    log = CatalogLog(spark, catalog_dir)
+    ends = log.current("related_products").select(F.explode(F.array("product1_asin", "product2_asin")).alias("product_asin"))
+    counted = {"n_reviews": log.current("reviews"), "n_similar": ends, "n_categories": log.current("product_category")}
+    out = log.current("products").select("asin", F.col("source_id").cast("int"), "title", "group_name", "salesrank")
+    for name, rows in counted.items():
+        out = out.join(rows.groupBy(F.col("product_asin").alias("asin")).agg(F.count(F.lit(1)).alias(name)), "asin", "left")
+    return out.fillna(0, list(counted))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import reports as R
@@ -59,8 +62,6 @@ def test_dump_stream_equals_full_load(spark, small_dir, scratch):
 
 
 def test_bad_file_stops_the_stream_and_writes_nothing(spark, scratch):
-    import pytest
-
     from tests.conftest import dump_frame
     from tests.test_golden_dump import GOLDEN
 
@@ -77,6 +78,51 @@ def test_bad_file_stops_the_stream_and_writes_nothing(spark, scratch):
     assert log.current("reviews").count() == 6
 
 
+def test_files_merge_in_name_order_whatever_their_times_and_parts(spark, scratch):
+    from tests.conftest import dump_frame
+
+    # Made-up records of one product; the update arrives in an older file and its lines in two.
+    first = "Id: 1\nASIN: B1\n  title: Old\n  group: Book\n    2001-1-1  cutomer: A  rating: 5  votes: 1  helpful: 1"
+    second = "Id: 2\nASIN: B1\n  title: New\n  group: Book\n    2001-1-2  cutomer: B  rating: 4  votes: 1  helpful: 1"
+    source, catalog = os.path.join(scratch, "source"), os.path.join(scratch, "catalog")
+    update = dump_frame(spark, second, "catalog_001.txt")
+    _arrive(update.where("line_no > 3"), source, 0, scratch)
+    _arrive(dump_frame(spark, first, "catalog_000.txt"), source, 1, scratch)
+    _arrive(update.where("line_no <= 3"), source, 2, scratch)
+    for i in range(3):
+        os.utime(os.path.join(source, f"arrival_{i:03d}.parquet"), (1e9 + i, 1e9 + i))
+    SI.ingest_available_files(spark, source, catalog)
+    log = SI.CatalogLog(spark, catalog)
+    assert [(r["source_id"], r["title"]) for r in log.current("products").collect()] == [(1, "New")]
+    assert sorted(tuple(r) for r in log.current("reviews").select("review_id", "customer_id").collect()) == [(1, "A"), (2, "B")]
+
+    _arrive(dump_frame(spark, "    2001-1-3  cutomer: C  rating: 4  votes: 1  helpful: 1", "catalog_001.txt"), source, 3, scratch)
+    with pytest.raises(Exception, match="before all of its lines"):
+        SI.ingest_available_files(spark, source, catalog)
+    assert log.current("reviews").count() == 2
+
+
+def test_text_files_merge_over_a_restart(spark, scratch):
+    # Made-up dump files with each kind of line end, one compressed, one with a byte that is not UTF-8.
+    texts = {
+        "a/catalog.txt": b"# preamble\r\nId: 1\r\nASIN: B1\r\n  title: Caf\xe9\r\n  group: Book\r\n  similar: 1  B2\r\n",
+        "b/catalog.txt.gz": gzip.compress(b"Id: 2\rASIN: B2\r  title: Two\r  group: Music\r   |Music[5]|Jazz[7]"),
+        "c/catalog.txt": b"Id: 3\nASIN: B1\n  title: Three\n  group: Book\n    2001-1-1  cutomer: A  rating: 5  votes: 1  helpful: 1",
+    }
+    source, catalog = os.path.join(scratch, "source"), os.path.join(scratch, "catalog")
+    seen = []
+    for name, content in texts.items():
+        os.makedirs(os.path.join(source, os.path.dirname(name)))
+        Path(source, name).write_bytes(content)
+        if name != "a/catalog.txt":
+            SI.ingest_available_text(spark, SI.text_file_stream(spark, source), catalog)
+            seen.append(sorted(tuple(r) for r in SI.product_overview(spark, catalog).collect()))
+    assert seen == [
+        [("B1", 1, "Caf\ufffd", "Book", None, 0, 1, 0), ("B2", 2, "Two", "Music", None, 0, 1, 2)],
+        [("B1", 1, "Three", "Book", None, 1, 1, 0), ("B2", 2, "Two", "Music", None, 0, 1, 2)],
+    ]
+
+
 def test_replayed_batch_counts_once(spark, scratch):
     from shelfwise.streaming.changelog import batch_writer, read_latest
 
