@@ -3,7 +3,7 @@
 Dump files arrive in a source folder as Parquet line tables (``file_name``,
 ``line_no``, ``line``), or whole with their bytes (``file_name``, ``content``). A
 Structured Streaming query picks up what is new, and a ``foreachBatch``
-function merges the dump files one by one in file-name order, whatever their times and
+function merges the dump files in file-name order, whatever their times and
 however many Parquet files hold their lines:
 
 * products are upserted by ASIN (the first source id stays, the latest
@@ -14,8 +14,7 @@ however many Parquet files hold their lines:
 * a similar-product link is added once both its ends are valid products,
   whichever file made them valid.
 
-Every table is stored as ``table/batch_id=N/attempt=A`` folders, one batch for
-each dump file, and a batch counts only once its attempt is committed. A batch reads only committed
+Every table is stored as ``table/batch_id=N/attempt=A`` folders, and a batch counts only once its attempt is committed. A batch reads only committed
 earlier batches; after a restart the files committed before are skipped,
 so nothing is lost, counted twice or overwritten. A file that breaks
 a load rule raises before anything of it is written, which stops the stream. So does a
@@ -56,7 +55,7 @@ class CatalogLog:
     Besides the six catalog tables it keeps five of its own: every category id
     seen (``_seen_categories``, blank names included), every valid ASIN
     (``_valid_asins``), every link candidate (``_link_candidates``), the
-    last review and category ids of each batch (``_offsets``) and its dump file (``_files``).
+    last review and category ids of each batch (``_offsets``) and its dump files (``_files``).
 
     Each batch writes ``table/batch_id=N/attempt=A`` for every table and then
     commits attempt ``A``; only committed attempts are read.
@@ -120,27 +119,40 @@ def _schema_text(table: str) -> str:
 
 
 def merge_files(log: CatalogLog, lines: DataFrame, arrival: int) -> None:
-    """Merge the dump files of one arrival in the order of their names.
+    """Merge the dump files of one arrival, as if one by one in the order of their names.
 
-    Files that an interrupted run of the same arrival committed are skipped.
+    They are merged together, so history is read once for each arrival. Only if that breaks a load rule
+    do they go one by one, up to the file at fault. Files that an interrupted run of the same arrival
+    committed are skipped.
     """
     known = log.before("_files", log.next_batch(), "file_name string, arrival int")
-    names = lines.select("file_name").distinct().join(known, "file_name", "left").collect()
-    for name, earlier in sorted(tuple(r) for r in names if r["arrival"] != arrival):
-        if earlier is not None:
-            raise LoadRejected(f"dump file {name} was merged before all of its lines had arrived")
-        merge_file(log, lines.where(F.col("file_name") == name), log.next_batch(), name, arrival)
+    found = lines.select("file_name").distinct().join(known, "file_name", "left").collect()
+    late = sorted(r["file_name"] for r in found if r["arrival"] not in (None, arrival))
+    if late:
+        raise LoadRejected(f"dump files were merged before all of their lines had arrived: {', '.join(late)}")
+    names = sorted(r["file_name"] for r in found if r["arrival"] is None)
+    if not names:
+        return
+    try:
+        _merge_batch(log, lines, names, arrival)
+    except LoadRejected:
+        if len(names) == 1:
+            raise
+        for name in names:
+            _merge_batch(log, lines, [name], arrival)
 
 
-def merge_file(log: CatalogLog, lines: DataFrame, batch_id: int, name: str, arrival: int) -> None:
-    """Check one dump file's lines, merge them into the catalog log and commit them."""
+def _merge_batch(log: CatalogLog, lines: DataFrame, names: list[str], arrival: int) -> None:
+    """Check the lines of the named dump files, merge them into the catalog log and commit them."""
+    batch_id = log.next_batch()
     log.begin()
-    p = ParsedDump(lines).persist()
+    p = ParsedDump(lines.where(F.col("file_name").isin(names))).persist()
     try:
         _merge(log, p, batch_id)
     finally:
         p.unpersist()
-    log.write("_files", batch_id, log.spark.createDataFrame([(name, arrival)], "file_name string, arrival int"))
+    files = log.spark.createDataFrame([(name, arrival) for name in names], "file_name string, arrival int")
+    log.write("_files", batch_id, files)
     log.commit(batch_id)
 
 

@@ -70,11 +70,14 @@ def test_bad_file_stops_the_stream_and_writes_nothing(spark, scratch):
     SI.ingest_available_files(spark, source, catalog)
     # An impossible rating, made up for the test.
     bad = "Id: 9\nASIN: B9\n  title: Bad\n  group: Book\n    2001-1-1  cutomer: Z  rating: 9  votes: 1  helpful: 1"
-    _arrive(dump_frame(spark, bad, "catalog_001.txt"), source, 1, scratch)
+    _arrive(dump_frame(spark, bad, "catalog_002.txt"), source, 1, scratch)
+    # A sound file of the same arrival, made up too, goes in before the bad one.
+    good = "Id: 8\nASIN: A5\n  title: Good\n  group: Book"
+    _arrive(dump_frame(spark, good, "catalog_001.txt"), source, 2, scratch)
     with pytest.raises(Exception, match="rating_out_of_range"):
         SI.ingest_available_files(spark, source, catalog)
     log = SI.CatalogLog(spark, catalog)
-    assert sorted(r["asin"] for r in log.current("products").collect()) == ["A1", "A2", "A3", "A4"]
+    assert sorted(r["asin"] for r in log.current("products").collect()) == ["A1", "A2", "A3", "A4", "A5"]
     assert log.current("reviews").count() == 6
 
 
@@ -97,7 +100,7 @@ def test_files_merge_in_name_order_whatever_their_times_and_parts(spark, scratch
     assert sorted(tuple(r) for r in log.current("reviews").select("review_id", "customer_id").collect()) == [(1, "A"), (2, "B")]
 
     _arrive(dump_frame(spark, "    2001-1-3  cutomer: C  rating: 4  votes: 1  helpful: 1", "catalog_001.txt"), source, 3, scratch)
-    with pytest.raises(Exception, match="before all of its lines"):
+    with pytest.raises(Exception, match="before all of their lines"):
         SI.ingest_available_files(spark, source, catalog)
     assert log.current("reviews").count() == 2
 
