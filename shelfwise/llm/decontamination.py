@@ -4,7 +4,8 @@ A window of a document that is as long as an item gets a 64-bit SimHash of its w
 shingles. The fingerprints of the items are indexed by eight blocks of eight
 bits: a fingerprint within the search radius differs in at most an eighth of
 the radius in one block at least, so looking every block up finds all of
-them. The candidates are then compared by exact weighted shingle similarity.
+them. The candidates are then compared by exact weighted shingle similarity. A shingle weighs
+as much as it occurs in the window or the item, so whether an item is found does not depend on the other items.
 
 Similar windows share at least one shingle with the item, which also tells where in the
 document the item would start; only windows placed that way are fingerprinted, since all
@@ -29,10 +30,10 @@ INDEX_BYTES = 4_000_000
 BLOCKS = 8
 
 
-def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.uint64:
-    """The 64 majority bits of weighted shingle hashes."""
+def simhash(shingles: np.ndarray) -> np.uint64:
+    """The 64 majority bits of shingle hashes, repeated ones counted each time."""
     bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1)
-    return np.packbits(weights @ (2.0 * bits - 1.0) > 0).view(np.uint64)[0]
+    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).view(np.uint64)[0]
 
 
 class ItemIndex:
@@ -47,23 +48,17 @@ class ItemIndex:
         used = [i for i, s in enumerate(shingles) if len(s)]
         self.ids = np.array([items[i][0] for i in used], np.int64)
         self.n_words = sizes[used]
-        self.sets = [np.unique(shingles[i]) for i in used]
-        # A shingle weighs less the more items hold it, as stock phrases do.
-        self.known, counts = np.unique(np.concatenate([*self.sets, np.empty(0, np.uint64)]), return_counts=True)
-        self.weights = 1.0 / counts
+        self.sets = [np.unique(shingles[i], return_counts=True) for i in used]
+        self.known = np.unique(np.concatenate([*(s for s, _ in self.sets), np.empty(0, np.uint64)]))
         where = [(h, k, p) for k, i in enumerate(used) for p, h in enumerate(shingles[i])]
         order = np.argsort(np.array([w[0] for w in where], np.uint64), kind="stable")
         self.at = np.array([w[1:] for w in where], np.int64).reshape(-1, 2)[order]
         self.at_hash = np.array([w[0] for w in where], np.uint64)[order]
-        self.prints = np.array([simhash(s, self.weight(s)) for s in self.sets], np.uint64)
+        self.prints = np.array([simhash(shingles[i]) for i in used], np.uint64)
         blocks = self.prints.view(np.uint8).reshape(-1, BLOCKS)
         apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ blocks[None])
         self.near = apart <= radius // BLOCKS  # by block value, item and block
 
-    def weight(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
-
     def matches(self, shingles: np.ndarray, similarity: float) -> list[tuple[int, float, int, int]]:
         """(item id, similarity, first word, number of words) of the best window for each item found."""
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
@@ -77,15 +72,19 @@ class ItemIndex:
         windows = np.unique(np.stack([np.maximum(0, hits[each] - offset), self.n_words[item]], 1), axis=0)
         best: dict[int, tuple[float, int, int]] = {}
         for start, size in windows.tolist():
-            inside = np.unique(shingles[start : start + max(1, size - self.words + 1)])
-            weights = self.weight(inside)
-            own = simhash(inside, weights)
+            window = shingles[start : start + max(1, size - self.words + 1)]
+            own = simhash(window)
             block = own.reshape(1).view(np.uint8)
             near = self.near[block, :, np.arange(BLOCKS)].any(axis=0)
             near &= np.bitwise_count(self.prints ^ own) <= self.radius
+            if not near.any():
+                continue
+            inside, times = np.unique(window, return_counts=True)
             for k in np.flatnonzero(near).tolist():
-                shared = self.weight(np.intersect1d(inside, self.sets[k], assume_unique=True)).sum()
-                score = shared / (weights.sum() + self.weight(self.sets[k]).sum() - shared)
+                held, item_times = self.sets[k]
+                _, a, b = np.intersect1d(inside, held, assume_unique=True, return_indices=True)
+                shared = np.minimum(times[a], item_times[b]).sum()
+                score = shared / (len(window) + item_times.sum() - shared)
                 if score >= similarity and score > best.get(k, (0.0,))[0]:
                     best[k] = (float(score), start, size)
         return [(int(self.ids[k]), *found) for k, found in sorted(best.items())]

@@ -106,6 +106,18 @@ def test_contaminated_documents(spark):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_changed_copies_of_repeated_items_are_found(spark, monkeypatch):
+    rng = random.Random(8)
+    base = words(rng, 60)
+    copy = [*base[:30], "changed", *base[31:]]
+    docs = documents(spark, [(0, " ".join(words(rng, 40) + copy + words(rng, 40)), None)])
+    bench = spark.createDataFrame([(i, " ".join(base)) for i in range(10)], "item_id bigint, text string")
+    for index_bytes in (decontamination.INDEX_BYTES, 1000):
+        monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+        got = decontamination.contaminated(docs, bench).collect()
+        assert sorted((r.item_id, r.similarity) for r in got) == [(i, pytest.approx(51 / 61)) for i in range(10)]
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     rng = random.Random(5)
     rows, labels = [], []
