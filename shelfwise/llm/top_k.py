@@ -22,19 +22,17 @@ from shelfwise.session import materialize
 
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 8192
-# Scaled components beyond this take no part, so that sums of products fit into 64 bits.
-LARGEST = 1 << 24
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 # Bitmaps that a step of the addition holds at once.
 _STEP_BITMAPS = 8192
 
 
 def scaled(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """(``id``, ``v``): components as floor(scale * x); vectors that can't be scaled are left out."""
+    """(``id``, ``v``): components as floor(scale * x); vectors with a null or non-finite one are left out."""
     x = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    usable = F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & fits
-    return vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), x.cast("array<int>").alias("v"))
+    finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    usable = F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite
+    return vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), x.cast("array<bigint>").alias("v"))
 
 
 def _pack(bits: np.ndarray) -> np.ndarray:
@@ -136,6 +134,20 @@ def _matrix(vectors: pd.Series, dims: int) -> np.ndarray:
     return out
 
 
+def bits_to_drop(rows: np.ndarray, queries: np.ndarray, least: int) -> int:
+    """How many low bits an index of ``rows`` leaves out, so that its sums for ``queries`` fit into 64 bits.
+
+    Raises OverflowError where the inner products themselves might not fit.
+    """
+    sizes, largest = np.abs(queries.astype(float)), np.abs(rows.astype(float)).max(axis=0)
+    total = sizes.sum(axis=1).max()
+    # The scores' bound is rounded, so it keeps a little distance.
+    if max(2 * total, largest.max(), (sizes @ largest).max() / 2 * (1 + 1e-9)) >= 2.0**62:
+        raise OverflowError("vector components are too large: inner products could exceed 64 bits")
+    spread = int((rows.max(axis=0) - rows.min(axis=0)).max())
+    return max(least, spread.bit_length() + int(total).bit_length() - 62)
+
+
 def top_k(
     queries: DataFrame,
     vectors: DataFrame,
@@ -151,8 +163,8 @@ def top_k(
     smaller id, and all rows are returned if there are fewer than ``k``. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Null vectors, null ids and vectors with a null, non-finite or huge component (scaled, 2^24
-    or more) take no part. Vectors of different lengths are compared as if the shorter
+    Null vectors, null ids and vectors with a null or non-finite component take no part. Components so
+    large that an inner product could exceed 64 bits raise an error. Vectors of different lengths are compared as if the shorter
     ended in zeros. A repeated row of ``vectors`` counts as often as it occurs; a
     repeated query row is answered once.
     """
@@ -170,9 +182,10 @@ def top_k(
         columns = {"query_id": [], "query_hash": [], "vec_id": [], "score": [], "n": []}
         if len(left) and len(right):
             dims = max(left["v"].map(len).max(), right["v"].map(len).max(), 1)
-            index = SliceIndex(left["id"].to_numpy(np.int64), _matrix(left["v"], dims), dropped_bits)
+            rows, sought = _matrix(left["v"], dims), _matrix(right["v"], dims)
+            index = SliceIndex(left["id"].to_numpy(np.int64), rows, bits_to_drop(rows, sought, dropped_bits))
             ids, hashes, n = right["id"].to_numpy(np.int64), right["h"].to_numpy(np.int64), left["n"].to_numpy(np.int64)
-            for q, at, scores in index.top(ids, _matrix(right["v"], dims), k):
+            for q, at, scores in index.top(ids, sought, k):
                 found = (np.full(len(at), ids[q]), np.full(len(at), hashes[q]), index.ids[at], scores, n[at])
                 for column, values in zip(columns.values(), found, strict=True):
                     column.append(values)

@@ -46,6 +46,22 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_k_of_large_components(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in rng.normal(0, 1, 4) * (1e5, 1e6, 1, 1e-2)]) for i in range(60)]
+    rows += [(60, [0.0, 0.0, 1e12, 0.0]), (61, [0.0, 0.0, 0.0, 1e12])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    exact = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
+    got = top_k(vectors.where("vec_id < 60"), vectors, k=5, scale=256).collect()
+    want = []
+    for q in range(60):
+        best = sorted((-sum(a * b for a, b in zip(exact[q], v, strict=True)), i) for i, v in exact.items() if i != q)[:5]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, got)) == want
+    with pytest.raises(Exception, match="could exceed 64 bits"):
+        top_k(vectors, vectors, k=5, scale=256).collect()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_token_counts_equal_the_library():
     from tokenizers import Tokenizer
