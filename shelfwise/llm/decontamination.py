@@ -9,7 +9,7 @@ as much as it occurs in the window or the item, so whether an item is found does
 
 Similar windows share at least one shingle with the item, which also tells where in the
 document the item would start; only windows placed that way are fingerprinted, since all
-others have similarity zero.
+others have similarity zero. Items shorter than a shingle are found as the same words anywhere in a document.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def simhash(shingles: np.ndarray) -> np.uint64:
 
 
 class ItemIndex:
-    """Items by shingle, and their fingerprints by block."""
+    """Items by shingle, and their fingerprints by block; items shorter than a shingle by their words."""
 
     def __init__(self, items: list[tuple[int, str]], words: int, radius: int):
         self.words, self.radius = words, radius
@@ -45,7 +45,11 @@ class ItemIndex:
         texts = pa.array([t for _, t in items], pa.string())
         data, bounds = utf8(texts)
         sizes = np.bincount(hashed_words(data, bounds)[1], minlength=len(items))
-        used = [i for i, s in enumerate(shingles) if len(s)]
+        used = np.flatnonzero(sizes >= words).tolist()
+        self.phrases = {}  # by number of words: hashes in order, and the ids of their items
+        for n in np.unique(sizes[(sizes > 0) & (sizes < words)]).tolist():
+            phrases = sorted((shingles[i][0], items[i][0]) for i in np.flatnonzero(sizes == n))
+            self.phrases[n] = np.array([h for h, _ in phrases], np.uint64), np.array([i for _, i in phrases], np.int64)
         self.ids = np.array([items[i][0] for i in used], np.int64)
         self.n_words = sizes[used]
         self.sets = [np.unique(shingles[i], return_counts=True) for i in used]
@@ -61,6 +65,8 @@ class ItemIndex:
 
     def matches(self, shingles: np.ndarray, similarity: float) -> list[tuple[int, float, int, int]]:
         """(item id, similarity, first word, number of words) of the best window for each item found."""
+        if not len(self.known):
+            return []
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         hits = np.flatnonzero(self.known[at] == shingles)
         if not len(hits):
@@ -89,6 +95,14 @@ class ItemIndex:
                     best[k] = (float(score), start, size)
         return [(int(self.ids[k]), *found) for k, found in sorted(best.items())]
 
+    def phrase_matches(self, shingles: np.ndarray, n: int) -> list[tuple[int, float, int, int]]:
+        """The same for items of ``n`` words, fewer than a shingle has, at their first place among ``n``-word shingles."""
+        known, ids = self.phrases[n]
+        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles)
+        found, first = np.unique(shingles[hits], return_index=True)
+        low, high = (np.searchsorted(known, found, side) for side in ("left", "right"))
+        return [(int(i), 1.0, int(start), n) for a, b, start in zip(low, high, hits[first], strict=True) for i in ids[a:b]]
+
 
 def _indexes(items: DataFrame, words: int, radius: int) -> Iterator[ItemIndex]:
     """Indexes over all items with a text, each over a part of bounded size."""
@@ -98,15 +112,19 @@ def _indexes(items: DataFrame, words: int, radius: int) -> Iterator[ItemIndex]:
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         index = ItemIndex([tuple(r) for r in rows], words, radius)
-        if len(index.ids):
+        if len(index.ids) or index.phrases:
             yield index
 
 
 def _per_text(texts: pa.Array, index: ItemIndex, similarity: float) -> Iterator[list]:
     data, bounds = utf8(texts)
     for i, j in runs(bounds):
-        for shingles in hashed_shingles(*hashed_words(data, bounds[i : j + 1]), j - i, index.words):
-            yield index.matches(shingles, similarity)
+        hashed = hashed_words(data, bounds[i : j + 1])
+        found = [index.matches(shingles, similarity) for shingles in hashed_shingles(*hashed, j - i, index.words)]
+        for n in index.phrases:
+            for each, shingles in zip(found, hashed_shingles(*hashed, j - i, n), strict=True):
+                each += index.phrase_matches(shingles, n)
+        yield from found
 
 
 def contaminated(
@@ -117,8 +135,8 @@ def contaminated(
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other columns are
     ignored. Returns ``doc_id``, ``item_id``, ``similarity`` (of the best window), ``first_word`` and
     ``n_words`` (the window's place in the document). Null, blank or no texts on either
-    side match nothing. Items shorter than a shingle match texts of the same few words. Repeated
-    documents are reported each.
+    side match nothing. Items shorter than a shingle match wherever a text has the same words
+    in a row, so an item of one common word matches many. Repeated documents are reported each.
     """
     schema = "doc_id bigint, item_id bigint, similarity double, first_word int, n_words int"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

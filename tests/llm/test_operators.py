@@ -134,6 +134,17 @@ def test_changed_copies_of_repeated_items_are_found(spark, monkeypatch):
         assert sorted((r.item_id, r.similarity) for r in got) == [(i, pytest.approx(51 / 61)) for i in range(10)]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    docs = documents(spark, [(0, "a b c d e f g C d", None), (1, "c x d", None), (2, "c d", None), (3, "", None), (4, "d", None)])
+    items = [(0, "c d"), (1, "c D"), (2, "f"), (3, "b c d e"), (4, "a b c d e f g"), (5, " ")]
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    want = [(0, 0, 2, 2), (0, 1, 2, 2), (0, 2, 5, 1), (0, 3, 1, 4), (2, 0, 0, 2), (2, 1, 0, 2)]
+    got = decontamination.contaminated(docs, bench.where("item_id != 4")).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.n_words) for r in got) == want
+    assert decontamination.contaminated(docs, bench).count() == len(want) + 1
+    assert sorted(r[0] for r in decontamination.drop_contaminated(docs, bench).collect()) == [1, 3, 4]
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     rng = random.Random(5)
     rows, labels = [], []
