@@ -3,7 +3,7 @@
 Texts are folded (lower case, look-alike letters and digit substitutions to plain letters, other
 characters to spaces) and searched for all lexicon entries at once with an Aho-Corasick automaton.
 Entries match at word starts; of several entries at one place the longest counts, so
-a longer phrase of weight zero is an exception to a shorter entry. The summed weights,
+a longer phrase of weight zero is an exception to a shorter entry. Phrases match whole words only. The summed weights,
 absolute and relative to the length of the text, give the score.
 """
 
@@ -49,7 +49,8 @@ class ToxicityModel:
     def automaton(self) -> ahocorasick.Automaton | None:
         found = ahocorasick.Automaton()
         for entry, weight in self.weights.items():
-            found.add_word(" " + entry, weight)
+            # Spaces are doubled, so that a phrase can end with one and leave one to the next word.
+            found.add_word(" " + entry.replace(" ", "  ") + " " * (" " in entry), weight)
         if not self.weights:
             return None
         found.make_automaton()
@@ -59,7 +60,7 @@ class ToxicityModel:
         """Summed weights and summed weights per thousand characters, on a log scale."""
         automaton, out = self.automaton(), []
         for text in texts:
-            total = sum(w for _, w in automaton.iter_long(fold(text))) if automaton else 0.0
+            total = sum(w for _, w in automaton.iter_long(fold(text).replace(" ", "  ") + " ")) if automaton else 0.0
             out.append((math.log1p(total), math.log1p(1000 * total / (len(text) + 100))))
         return np.array(out, float).reshape(-1, 2)
 
