@@ -2,7 +2,7 @@
 
 Conversations that begin with the same turns share those turns: a tree over all turn
 sequences is walked depth first and written as packs of segments, one segment for each tree node.
-A segment carries the position of its first character along its own conversation and the
+A segment carries the position of its first token (or character) along its own conversation and the
 intervals of the pack that it may attend to (its ancestors), so every conversation reads as if it stood
 alone. Packs have a bounded size; a conversation start shared by very many is written once for each pack.
 
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.token_counts import MergeTable, TokenCounter
 from shelfwise.session import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -77,32 +78,41 @@ def conversations(turns: DataFrame) -> DataFrame:
     return convs.withColumn("path", path).select("conv_id", F.element_at("path", -1).alias("leaf"), "path", "turns")
 
 
-def pack(convs: DataFrame, pack_chars: int = PACK_CHARS) -> DataFrame:
+def pack(convs: DataFrame, pack_chars: int = PACK_CHARS, tokenizer_json: str | None = None) -> DataFrame:
     """Segments (see ``SEGMENTS``) of the prefix tree over the conversations' ``path`` and ``turns``.
 
     ``start`` and ``end`` place a segment in its pack, ``position`` is its first position id;
     the others follow one by one. ``leaf`` marks the end of a conversation; each distinct conversation has one.
+
+    Places, positions and loss spans count tokens of ``tokenizer_json``, the text of a byte-level BPE tokenizer file,
+    or characters without one. What comes before, in and after a segment's loss span is to be encoded
+    separately, so that the span holds whole tokens.
     """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, size, place, above = "", 0, 0, []  # above: node, start, end and next position on the current path
+        counter = TokenCounter(MergeTable(tokenizer_json)) if tokenizer_json else None
+        name, size, chars, place, above = "", 0, 0, 0, []  # above: node, start, end and next position on the current path
         for batch in batches:
             rows = []
             for path, turns in zip(batch.column("path").to_pylist(), batch.column("turns").to_pylist(), strict=True):
-                if not name or size >= pack_chars:
-                    name, size, place, above = path[-1], 0, 0, []
+                if not name or chars >= pack_chars:
+                    name, size, chars, place, above = path[-1], 0, 0, 0, []
                 shared = 0
                 while shared < min(len(above), len(path)) and above[shared][0] == path[shared]:
                     shared += 1
                 del above[shared:]
                 for node, turn in zip(path[shared:], turns[shared:], strict=True):
                     text, loss_start, loss_end = format_turn(turn["role"], turn["text"])
+                    length = len(text)
+                    if counter:
+                        before, inside, after = counter.count([text[:loss_start], text[loss_start:loss_end], text[loss_end:]])
+                        length, loss_start, loss_end = before + inside + after, before, before + inside
                     position = above[-1][3] if above else 0
                     ancestors = [{"start": a[1], "end": a[2]} for a in above]
-                    end = size + len(text)
+                    end = size + length
                     rows.append((name, place, node, node == path[-1], size, end, position, ancestors, loss_start, loss_end, text))
-                    above.append((node, size, end, position + len(text)))
-                    size, place = end, place + 1
+                    above.append((node, size, end, position + length))
+                    size, chars, place = end, chars + len(text), place + 1
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
@@ -115,7 +125,10 @@ def pack(convs: DataFrame, pack_chars: int = PACK_CHARS) -> DataFrame:
 
 
 def read_back(segments: DataFrame) -> DataFrame:
-    """Digests of every distinct conversation, read from its leaf segment and the intervals that one attends to."""
+    """Digests of every distinct conversation, read from its leaf segment and the intervals that one attends to.
+
+    The segments' places must count characters.
+    """
 
     def read(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")

@@ -199,6 +199,18 @@ def test_chat_round_trip_and_shared_segments(spark):
     assert all(got[c].loss_chars == len(turns[2 * c + 1][3]) for c in range(4))
 
 
+def test_chat_positions_count_tokens(spark):
+    letters = [*token_counts._byte_letters(), "aa"]
+    marks = [{"content": m, "single_word": False, "lstrip": False, "rstrip": False, "normalized": False} for m in (chat.START, chat.END)]
+    model = {"type": "BPE", "vocab": {c: i for i, c in enumerate(letters)}, "merges": ["a a"]}
+    tokenizer = {"model": model, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False}, "normalizer": None, "added_tokens": marks}
+    turns = spark.createDataFrame([(1, 0, "user", "aaaa"), (1, 1, "assistant", "aaaé")], "conv_id bigint, turn bigint, role string, text string")
+    first, second = chat.pack(chat.conversations(turns), tokenizer_json=json.dumps(tokenizer)).orderBy("place").collect()
+    assert (first.start, first.end, first.position, first.loss_start, first.loss_end) == (0, 10, 0, 0, 0)
+    assert (second.start, second.end, second.position, second.loss_start, second.loss_end) == (10, 27, 10, 11, 15)
+    assert [tuple(a) for a in second.ancestors] == [(0, 10)]
+
+
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(6)
     docs = documents(spark, [(i, "x" * rng.randrange(2000), None) for i in range(2000)] + [(None, None, None)])
