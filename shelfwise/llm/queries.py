@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, mixing, quality, secrets, sharding, token_counts, toxicity
+from shelfwise.llm import decontamination, mixing, personal_data, quality, secrets, sharding, token_counts, toxicity, vector_codes
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.top_k import top_k
 
@@ -67,3 +67,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of all sources at one and a half times their size."""
     mix = mixing.mix(table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``embeddings`` as codes of eight parts, with codebooks of 16 entries learned from them."""
+    return vector_codes.compress(table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents, as counts and digests of their places."""
+    return personal_data.personal_data_digests(table(spark, folder, "documents"))
