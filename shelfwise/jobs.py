@@ -19,6 +19,8 @@ from shelfwise.operators import graph as G
 from shelfwise.operators import lookup as L
 from shelfwise.operators import normalize as N
 from shelfwise.operators import quality as Q
+from shelfwise.operators import ranking as K
+from shelfwise.operators import recommend as M
 from shelfwise.operators import reports as R
 from shelfwise.plans import dashboard as B
 from shelfwise.plans.ingest import ingest
@@ -293,6 +295,17 @@ def similar_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.similar_product_components(load_catalog(spark, data_dir).related_products)
 
 
+def co_purchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.co_purchase_rank(dump(spark, data_dir))
+
+
+# Recommendations ---------------------------------------------------------------
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.recommend_products(spark.read.parquet(f"{data_dir.rstrip('/')}/ratings.parquet"))
+
+
 # Approximate per-group statistics ---------------------------------------------
 
 

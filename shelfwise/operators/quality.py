@@ -110,11 +110,14 @@ def check_constraints(dump: DataFrame | ParsedDump) -> DataFrame:
 
 
 def values_too_large(dump: DataFrame | ParsedDump) -> DataFrame:
-    """(``table_name``, ``rule``, ``n_violations``) of dump values that the stored tables can't hold."""
+    """(``table_name``, ``rule``, ``n_violations``) of dump values that the stored tables can't hold.
+
+    Averages of records that become no product are not stored, so they don't count.
+    """
     p = as_parsed(dump)
     paths = p.tagged.where(F.col("text").contains("|") & F.col("text").contains("["))
     categories = paths.agg(F.coalesce(F.sum(D.category_ids_too_large(F.col("text"))), F.lit(0)).cast("long").alias("n_violations"))
-    averages = p.records.agg(F.count_if(D.average_too_large(F.col("avg_text"))).alias("n_violations"))
+    averages = valid_records(p).agg(F.count_if(D.average_too_large(F.col("avg_text"))).alias("n_violations"))
     named = [("categories", "source_id_too_large", categories), ("products", "average_too_large", averages)]
     rows = [df.select(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), "n_violations") for t, r, df in named]
     return rows[0].unionByName(rows[1])

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +16,14 @@ from shelfwise.operators.normalize import (
     build_products,
     build_related_products,
     build_reviews,
+    valid_records,
 )
-from shelfwise.operators.quality import check_constraints, load_summary, values_too_large
+from shelfwise.operators.quality import check_constraints, values_too_large
 from shelfwise.sinks.files import publish_catalog
-from shelfwise.session import materialize
+from shelfwise.session import materialize, temporary_tables
 from shelfwise.sources.catalog import table_counts
 
 
-log = logging.getLogger(__name__)
-
-
 class LoadRejected(RuntimeError):
     """The dump broke at least one load rule; nothing was written."""
 
@@ -71,19 +69,23 @@ def ingest(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame
     stopped halfway left no complete version, and the same input always gives
     the same tables.
     The load summary (categories found, valid product records, related pairs)
-    is logged. Returns (``table_name``, ``n_rows``) read back from storage.
+    is stored with the tables; :func:`shelfwise.sources.catalog.stored_load_summary` reads it.
+    Returns (``table_name``, ``n_rows``) read back from storage. The load's intermediate tables
+    are deleted when it ends, also when it fails.
     """
-    p = ParsedDump(dump_lines).checkpoint().materialize()
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        checked = pool.submit(violations, p)
-        numbered = pool.submit(lambda: materialize(build_categories(p), "categories"))
-        bad, cats = checked.result(), numbered.result()
-    if bad:
-        detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
-        raise LoadRejected(f"dump rejected, nothing written: {detail}")
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        summary_job = pool.submit(lambda: {r["metric"]: r["value"] for r in load_summary(p).collect()})
-        counts = publish_catalog(spark, normalised_tables(p, cats), folder)
-        summary = summary_job.result()
-    log.info("load summary: %s; tables: %s", summary, counts)
-    return table_counts(spark, counts)
+    with temporary_tables(spark):
+        p = ParsedDump(dump_lines).checkpoint().materialize()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            # Each thread knows the open block, so that its tables go as well.
+            checked = pool.submit(copy_context().run, violations, p)
+            numbered = pool.submit(copy_context().run, lambda: materialize(build_categories(p), "categories"))
+            bad, cats = checked.result(), numbered.result()
+        if bad:
+            detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
+            raise LoadRejected(f"dump rejected, nothing written: {detail}")
+
+        def summary(counts: dict[str, int]) -> DataFrame:
+            found = {"categories_found": p.first_seen.count(), "valid_product_records": valid_records(p).count()}
+            return spark.createDataFrame([*found.items(), ("related_pairs", counts["related_products"])], "metric string, value bigint")
+
+        return table_counts(spark, publish_catalog(spark, normalised_tables(p, cats), folder, summarize=summary))

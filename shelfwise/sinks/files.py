@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schema import SORT_KEYS
 from shelfwise.sinks import versioned as V
-from shelfwise.sources.catalog import read_table, table_path
+from shelfwise.sources.catalog import SUMMARY, read_table, table_path
 
 # CSV dialect of exported reports: values untrimmed, quotes doubled inside
 # quoted values, NULL as an empty field, an empty string quoted.
@@ -58,15 +59,24 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
         return {name: f.result() for name, f in futures.items()}
 
 
-def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
+def publish_catalog(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    folder: str,
+    kind: str = "load",
+    summarize: Callable[[dict[str, int]], DataFrame] | None = None,
+) -> dict[str, int]:
     """Full refresh of a catalog under ``folder``: all tables at once, nothing deleted.
 
     The tables go to a new version folder, which is marked complete only after
     every table was written and read back; readers of ``folder`` then see the
-    new tables and nothing of the earlier ones. Returns row counts read back.
+    new tables and nothing of the earlier ones. ``kind`` is kept with the version, and so is the summary that ``summarize``
+    makes of the row counts. Returns row counts read back.
     """
-    version = f"{folder.rstrip('/')}/{V.VERSIONS}/{V.new_version_name()}"
+    version = V.new_version(spark, folder, kind)
     counts = write_tables(spark, tables, version)
+    if summarize:
+        summarize(counts).coalesce(1).write.parquet(f"{version}/{SUMMARY}")
     V.mark_complete(spark, version)
     return counts
 

@@ -5,13 +5,14 @@ marker; readers take the newest complete version, so the switch is atomic for
 all tables at once, and a write that stopped halfway is never read. A
 streaming batch writes an attempt folder and commits it the same way, so a
 replayed batch adds an identical attempt instead of overwriting files. Old
-versions stay in place for an operator's retention policy to remove.
+versions stay in place until ``shelfwise.sinks.retention`` removes them.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,53 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def new_version_name() -> str:
-    """A name that sorts after every earlier one: milliseconds, then a random tag."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+# Version folders that this process made. Only these may be removed.
+_made: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Version:
+    """A stored write of all tables, named ``milliseconds-tag-kind-number``."""
+
+    path: str
+    number: int
+    kind: str
+    started: float
+
+
+def versions(spark: SparkSession, folder: str) -> list[Version]:
+    """All writes stored under ``folder``, oldest first, committed or not."""
+    base = f"{folder.rstrip('/')}/{VERSIONS}"
+    out = []
+    for place, name in enumerate(children(spark, base), 1):
+        started, _, kind, number = (*name.split("-"), "load", str(place))[:4]  # older names lack the last two
+        out.append(Version(f"{base}/{name}", int(number), kind, int(started) / 1000))
+    return out
+
+
+def new_version(spark: SparkSession, folder: str, kind: str = "load") -> str:
+    """The path of a new version, whose name sorts after every earlier one."""
+    earlier = versions(spark, folder)
+    number = max((v.number for v in earlier), default=0) + 1
+    started = max(int(time.time() * 1000), *(round(v.started * 1000) + 1 for v in earlier), 0)
+    path = f"{folder.rstrip('/')}/{VERSIONS}/{started:015d}-{uuid.uuid4().hex[:12]}-{kind}-{number}"
+    _made.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether this process made the version at ``path``."""
+    return path in _made
+
+
+def remove_version(spark: SparkSession, path: str) -> None:
+    """Delete a version that this process made. Its completion marker goes first, so that nobody reads a part of it."""
+    if not made_here(path):
+        raise PermissionError(f"not made by this process: {path}")
+    fs, p, jvm = _fs(spark, path)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(p, COMPLETE), False)
+    if not fs.delete(p, True) and fs.exists(p):
+        raise OSError(f"could not delete {path}")
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

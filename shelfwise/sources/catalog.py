@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shelfwise.schema import CATALOG_TABLES
 from shelfwise.sinks.versioned import latest_complete
 
+# The summary that a load stores beside its tables.
+SUMMARY = "load_summary.parquet"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -83,6 +86,11 @@ def load_catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(spark, current_folder(spark, folder))
 
 
+def stored_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """(``metric``, ``value``) of the load that wrote the catalog's live tables: categories, product records and links found."""
+    return spark.read.parquet(f"{current_folder(spark, folder)}/{SUMMARY}")
+
+
 def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """(``table_name``, ``n_rows``) from already computed counts."""
     return spark.createDataFrame(

@@ -18,7 +18,7 @@ Every table is stored as ``table/batch_id=N/attempt=A`` folders, and a batch cou
 earlier batches; after a restart the files committed before are skipped,
 so nothing is lost, counted twice or overwritten. A file that breaks
 a load rule raises before anything of it is written, which stops the stream. So does a
-file of which more lines arrive after it was merged.
+file of which more lines arrive after it was merged, or one that arrives after a file with a later name.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ from shelfwise.plans.ordered import dense_number
 from shelfwise.schema import CATALOG_TABLES
 from shelfwise.session import materialize, temporary_tables
 from shelfwise.sinks import versioned as V
+from shelfwise.sinks.files import publish_catalog
 from shelfwise.sources.dump import DUMP_FILES_SCHEMA, DUMP_LINES_SCHEMA, decode_dump_files
 
 
@@ -133,6 +134,10 @@ def merge_files(log: CatalogLog, lines: DataFrame, arrival: int) -> None:
     names = sorted(r["file_name"] for r in found if r["arrival"] is None)
     if not names:
         return
+    last = known.where(F.col("arrival") != arrival).agg(F.max("file_name")).first()[0]
+    early = [name for name in names if last is not None and name < last]
+    if early:
+        raise LoadRejected(f"dump files arrived after {last}, which comes later by name: {', '.join(early)}")
     try:
         _merge_batch(log, lines, names, arrival)
     except LoadRejected:
@@ -369,6 +374,15 @@ def ingest_available_text(spark: SparkSession, files: DataFrame, catalog_dir: st
     _merge_stream(spark, files, catalog_dir, merge)
 
 
+def publish_current(spark: SparkSession, catalog_dir: str, target: str) -> dict[str, int]:
+    """Store the incrementally loaded catalog, as of now, as a new version of the catalog in the folder ``target``.
+
+    Reports read it there like any other catalog. Returns the row count of each table.
+    """
+    log = CatalogLog(spark, catalog_dir)
+    return publish_catalog(spark, {table: log.current(table) for table in CATALOG_TABLES}, target, kind="stream_batch")
+
+
 def catalog_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """(``table_name``, ``n_rows``) of the incrementally loaded catalog."""
     log = CatalogLog(spark, catalog_dir)

@@ -113,7 +113,7 @@ def test_unfinished_version_is_never_read(spark, data_root, scratch):
 
     cat = load_catalog(spark, str(data_root / "odd"))
     publish_catalog(spark, cat.tables(), scratch)
-    stale = f"{scratch}/{V.VERSIONS}/{V.new_version_name()}"
+    stale = V.new_version(spark, scratch)
     write_tables(spark, {"products": cat.products.limit(1)}, stale)
     assert load_catalog(spark, scratch).products.count() == cat.products.count()
 
