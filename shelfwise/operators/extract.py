@@ -18,26 +18,34 @@ from shelfwise.sources import dump as D
 class ParsedDump:
     """The dump's classified lines, its one-row-per-record table and its categories.
 
-    All three are lazy. After :meth:`checkpoint` (or :meth:`persist`) the tagged
-    lines are materialised at once and the other two on first use, so a job
-    scans and classifies the dump once and derives every table from that.
+    All three are built on first use. After :meth:`checkpoint` (or :meth:`persist`) each is then
+    materialised, so a job scans and classifies the dump once and derives every table from that. The categories alone
+    need no record numbers, so a job that uses nothing else never numbers the lines.
     """
 
     def __init__(self, dump_lines: DataFrame, block_size: int | None = None):
         self.dump_lines = dump_lines
-        self.block_size = block_size or D.auto_block_size(dump_lines)
-        self.tagged = D.tag_lines(D.spread(dump_lines), self.block_size)
+        self.block_size = block_size
+        self._tagged: DataFrame | None = None
         self._records: DataFrame | None = None
         self._first_seen: DataFrame | None = None
         self._mode: str | None = None
+        self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if self._mode == "checkpoint":
             return materialize(df, name)
         if self._mode == "persist":
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return df
 
+    @property
+    def tagged(self) -> DataFrame:
+        if self._tagged is None:
+            size = self.block_size or D.auto_block_size(self.dump_lines)
+            self._tagged = D.tag_lines(D.spread(self.dump_lines), size, lambda df: self._keep(df, "dump-lines"))
+        return self._tagged
+
     @property
     def records(self) -> DataFrame:
         if self._records is None:
@@ -47,23 +55,21 @@ class ParsedDump:
     @property
     def first_seen(self) -> DataFrame:
         if self._first_seen is None:
-            self._first_seen = self._keep(D.first_seen_categories(self.tagged), "dump-categories")
+            lines = D.stripped_lines(D.spread(self.dump_lines)) if self._tagged is None else self._tagged
+            self._first_seen = self._keep(D.first_seen_categories(lines), "dump-categories")
         return self._first_seen
 
     def persist(self) -> ParsedDump:
         self._mode = "persist"
-        self.tagged = self.tagged.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def checkpoint(self) -> ParsedDump:
-        """Write the tagged lines (and later the derived tables) to the checkpoint folder.
+        """Write what is built to the checkpoint folder and read it back from there.
 
-        They are stored as Parquet tables there, and every later operator reads
-        them back: the dump is scanned and classified once, and a lost executor
+        The tables are stored as Parquet: the dump is scanned and classified once, and a lost executor
         never forces a re-parse.
         """
         self._mode = "checkpoint"
-        self.tagged = materialize(self.tagged, "dump-lines")
         return self
 
     def materialize(self) -> ParsedDump:
@@ -76,9 +82,9 @@ class ParsedDump:
         return self
 
     def unpersist(self) -> None:
-        for df in (self.tagged, self._records, self._first_seen):
-            if df is not None:
-                df.unpersist()
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
 
 def as_parsed(dump: DataFrame | ParsedDump) -> ParsedDump:

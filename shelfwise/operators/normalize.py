@@ -14,6 +14,7 @@ from shelfwise.functions import text as T
 from shelfwise.operators.extract import ParsedDump, as_parsed, review_rows
 from shelfwise.plans.joins import broadcast_if_small, hot_keys, salted_join
 from shelfwise.plans.ordered import dense_number, exclusive_prefix_sum
+from shelfwise.session import materialize
 from shelfwise.sources import dump as D
 
 
@@ -237,6 +238,7 @@ def build_related_products(dump: DataFrame | ParsedDump) -> DataFrame:
         )
         .distinct()
     )
+    pairs = materialize(pairs, "related-pairs")  # read three times below
     ok = valid_asins(p)
     ends = pairs.select(F.explode(F.array("product1_asin", "product2_asin")).alias("asin"))
     hot = hot_keys(ends, "asin")
@@ -258,6 +260,7 @@ def dropped_similar_links(dump: DataFrame | ParsedDump) -> DataFrame:
     counted = similar_entries(p).groupBy("product_asin", "similar_asin").agg(
         F.count(F.lit(1)).alias("n_entries")
     )
+    counted = materialize(counted, "similar-entries")  # read three times below
     own = counted.where(F.col("product_asin") == F.col("similar_asin")).withColumn(
         "reason", F.lit("self")
     )

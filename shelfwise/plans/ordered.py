@@ -10,6 +10,8 @@ numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def running_counts(
     counters: dict[str, Column],
     block_size: int = DEFAULT_BLOCK,
     block_col: str = "_block",
+    store: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """Add inclusive running counts of boolean ``counters``.
 
@@ -36,6 +39,9 @@ def running_counts(
     unique within the group. For each counter ``name`` two columns are added:
     ``name`` counts over the whole table, ``name + '_in_group'`` within the row's
     group. ``block_col`` is kept so later joins can use it as a salt.
+
+    The rows with their counts within the block are used twice, for the blocks' totals and for the result. ``store`` may
+    write them to a table and read it back, so that ``df`` is computed once.
     """
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     keys = ([group_col] if group_col else []) + [block_col]
@@ -50,7 +56,8 @@ def running_counts(
     local = base
     for name in counters:
         local = local.withColumn("_l_" + name, F.sum("_n_" + name).over(w_local))
-    totals = base.groupBy(*keys).agg(*[F.sum("_n_" + name).alias("_t_" + name) for name in counters])
+    local = store(local.drop(*["_n_" + name for name in counters]))
+    totals = local.groupBy(*keys).agg(*[F.max("_l_" + name).alias("_t_" + name) for name in counters])
     w_global = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     cols = [
         F.coalesce(F.sum("_t_" + n).over(w_global), F.lit(0)).alias("_g_" + n) for n in counters
@@ -62,13 +69,13 @@ def running_counts(
         cols += [
             F.coalesce(F.sum("_t_" + n).over(w_group), F.lit(0)).alias("_f_" + n) for n in counters
         ]
-    offsets = totals.select(*keys, *cols)
+    offsets = store(totals.select(*keys, *cols))
     out = local.join(offsets, keys)
     for name in counters:
         out = out.withColumn(name, F.col("_g_" + name) + F.col("_l_" + name))
         if group_col:
             out = out.withColumn(name + "_in_group", F.col("_f_" + name) + F.col("_l_" + name))
-    drop = [p + n for n in counters for p in ("_n_", "_l_", "_g_", "_f_")]
+    drop = [p + n for n in counters for p in ("_l_", "_g_", "_f_")]
     return out.drop(*[c for c in drop if c in out.columns])
 
 

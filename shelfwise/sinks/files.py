@@ -38,8 +38,8 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     keys = [k for k in SORT_KEYS.get(name, []) if k in df.columns]
     out = df
     if keys:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        # Without a number of partitions, adaptive execution joins small ones, so that file sizes follow the data.
+        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     out.write.mode("errorifexists").parquet(table_path(folder, name))
 
 

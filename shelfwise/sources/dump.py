@@ -18,7 +18,7 @@ from __future__ import annotations
 import gzip
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfwise.functions import text as T
 from shelfwise.plans.ordered import DEFAULT_BLOCK, running_counts
+from shelfwise.session import materialize
 
 DUMP_LINES_SCHEMA = StructType(
     [
@@ -58,7 +59,8 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read dump text files into (``file_name``, ``line_no``, ``line``).
 
     Spark splits lines on LF, CRLF or CR; any CR left at a line end is removed
-    by the stripping that every parser applies. Invalid UTF-8 becomes U+FFFD. Line numbers come from the file split each line was
+    by the stripping that every parser applies. Invalid UTF-8 becomes U+FFFD. The files are read once, into a table in the
+    checkpoint folder. Line numbers come from the file split each line was
     read in: lines are counted per split, and a running sum over the small table
     of splits (one row per split) gives each split's first line number. The
     file name is the path below the folder that all files share, without a compression
@@ -67,14 +69,13 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     text = spark.read.text(paths)
     folders = {posixpath.dirname(re.sub("/+", "/", f)) for f in text.inputFiles()}
     shared = len(posixpath.commonpath(folders).split("/")) if folders else 0
-    raw = (
-        text.select(
-            F.make_valid_utf8(F.col("value")).alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_mono"),
-        )
+    raw = text.select(
+        F.make_valid_utf8(F.col("value")).alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_mono"),
     )
+    raw = materialize(raw, "text-lines")
     splits = raw.groupBy("_path", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
     )
@@ -165,12 +166,15 @@ def auto_block_size(dump_lines: DataFrame) -> int:
     return int(min(MAX_BLOCK, max(MIN_BLOCK, -(-n // (4 * cores)))))
 
 
-def tag_lines(dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def tag_lines(
+    dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK, store: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Stripped, classified lines with their record number.
 
     Columns: ``file_name``, ``line_no``, ``block``, ``text``, ``kind``,
     ``record_seq`` (NULL before a file's first record) and ``rev_cum``, the
-    number of review lines up to and including this one in file order.
+    number of review lines up to and including this one in file order. ``store`` is
+    used as in :func:`shelfwise.plans.ordered.running_counts`.
     """
     lines = stripped_lines(dump_lines).withColumn("kind", line_kind(F.col("text")))
     counted = running_counts(
@@ -180,6 +184,7 @@ def tag_lines(dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFra
         {"_open": F.col("kind") == OPEN, "_rev": F.col("kind") == REVIEW},
         block_size,
         block_col="block",
+        store=store,
     )
     return counted.select(
         "file_name",
@@ -282,15 +287,17 @@ def record_table(tagged: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_categories(tagged: DataFrame) -> DataFrame:
+def first_seen_categories(lines: DataFrame) -> DataFrame:
     """Every category id on any line holding '|' and '[', with its first occurrence.
 
+    ``lines`` are stripped; they need no record numbers.
+
     Preambles, titles and invalid records count too. Columns ``source_id``,
     ``name``, ``parent_source_id`` and the first position ``file_name``,
     ``line_no``, ``depth``. The minimum is taken with partial aggregation, so a
     category on every line is no hot key.
     """
-    lines = tagged.where(F.col("text").contains("|") & F.col("text").contains("["))
+    lines = lines.where(F.col("text").contains("|") & F.col("text").contains("["))
     nodes = path_nodes(lines, ["file_name", "line_no"]).where(F.col("source_id").isNotNull())
     first = nodes.groupBy("source_id").agg(
         F.min(F.struct("file_name", "line_no", "depth", "name", "parent_source_id")).alias("f")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from shelfwise.operators import normalize as N
 from shelfwise.plans import dashboard as B
 from shelfwise.plans.ingest import LoadRejected, ingest
 from shelfwise.sinks.files import export_csv, publish_catalog, write_tables
-from shelfwise.sources.catalog import load_catalog, load_stored_catalog
+from shelfwise.session import checkpoint_base
+from shelfwise.sources.catalog import load_catalog, load_stored_catalog, stored_load_summary
 from shelfwise.sources.dump import read_dump_text
 from tests.conftest import dump_frame
 from tests.test_golden_dump import GOLDEN
@@ -83,6 +85,34 @@ def test_load_writes_checked_tables(spark, scratch):
     assert again == first
 
 
+def test_load_keeps_its_summary_and_no_intermediate_tables(spark, scratch):
+    work = Path(checkpoint_base(spark), "shelfwise")
+    before = set(os.listdir(work)) if work.exists() else set()
+    # Made-up record without a title, whose average doesn't fit the stored type but is never stored.
+    extra = "\nId: 77\nASIN: A77\n  reviews: total: 1  downloaded: 1  avg rating: 12.5\n"
+    ingest(spark, dump_frame(spark, GOLDEN + extra), scratch)
+    summary = {r.metric: r.value for r in stored_load_summary(spark, scratch).collect()}
+    assert summary == {"categories_found": 5, "valid_product_records": 4, "related_pairs": 3}
+    with pytest.raises(LoadRejected, match="average_too_large"):
+        ingest(spark, dump_frame(spark, GOLDEN + extra.replace("A77", "A77\n title: T\n group: Book")), scratch)
+    assert set(os.listdir(work)) == before
+
+
+def test_dashboards_of_a_small_catalog(spark, scratch):
+    ingest(spark, dump_frame(spark, GOLDEN), scratch)
+    cat = load_catalog(spark, scratch)
+    everywhere = {"top_sellers_by_group": 3, "top_products_by_helpfulness": 3, "top_categories_by_helpfulness": 5, "top_reviewers_by_group": 4}
+    of_one = {"helpful_reviews_high": 3, "helpful_reviews_low": 3, "better_selling_similar": 2, "daily_rating_trend": 2}
+
+    def rows(report):
+        return {r.report_name: r.n_rows for r in report.collect()}
+
+    assert rows(B.global_dashboard(spark, cat)) == everywhere
+    assert rows(B.product_dashboard(spark, cat, asin="A1")) == of_one | everywhere
+    assert rows(B.product_dashboard(spark, cat, asin="zz")) == everywhere
+    assert rows(B.product_dashboard(spark, cat, title="rivers")) == everywhere  # two products match
+
+
 def test_bad_dump_writes_nothing(spark, scratch):
     # An impossible date, made up for the test.
     bad = GOLDEN.replace("2002-1-15", "2002-2-30")

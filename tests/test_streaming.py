@@ -105,6 +105,21 @@ def test_files_merge_in_name_order_whatever_their_times_and_parts(spark, scratch
     assert log.current("reviews").count() == 2
 
 
+def test_file_that_comes_earlier_by_name_is_rejected(spark, scratch):
+    from tests.conftest import dump_frame
+
+    # Made-up records of one product.
+    record = "Id: {}\nASIN: B1\n  title: {}\n  group: Book"
+    source, catalog = os.path.join(scratch, "source"), os.path.join(scratch, "catalog")
+    _arrive(dump_frame(spark, record.format(1, "New"), "catalog_001.txt"), source, 0, scratch)
+    SI.ingest_available_files(spark, source, catalog)
+    _arrive(dump_frame(spark, record.format(2, "Old"), "catalog_000.txt"), source, 1, scratch)
+    with pytest.raises(Exception, match="comes later by name"):
+        SI.ingest_available_files(spark, source, catalog)
+    assert SI.publish_current(spark, catalog, os.path.join(scratch, "published"))["products"] == 1
+    assert load_catalog(spark, os.path.join(scratch, "published")).products.first().title == "New"
+
+
 def test_text_files_merge_over_a_restart(spark, scratch):
     # Made-up dump files with each kind of line end, one compressed, one with a byte that is not UTF-8.
     texts = {
