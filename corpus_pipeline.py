@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from shelfwise.llm.queries import table
-from shelfwise.session import materialize
+from shelfwise.session import materialize, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +52,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``, each written as Parquet and read again by the next."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with temporary_tables(spark):  # a stage's own tables go once its result is written
+            docs = materialize(stage(spark, docs, sf_dir), name, result=True)
     return docs

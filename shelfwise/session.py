@@ -65,6 +65,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 # Folders written in each open block of ``temporary_tables``, innermost last.
 _open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
+# The table name of each folder that ``bucketed`` wrote.
+_bucketed_tables: dict[str, str] = {}
+
 
 def materialize(df: DataFrame, name: str, result: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
@@ -83,9 +86,26 @@ def materialize(df: DataFrame, name: str, result: bool = False) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, key: str, result: bool = False) -> DataFrame:
+    """Like ``materialize``, with the rows dealt to buckets by ``key``.
+
+    A join on ``key`` then moves only the other side's rows. That pays where wide rows, such as whole texts, meet
+    several lists of ids.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    blocks = _open_blocks.get()[: -1 if result else None]
+    if blocks:
+        blocks[-1].append(path)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = _bucketed_tables[path] = "shelfwise_" + path.rsplit("-", 1)[1]
+    df.repartition(n, key).write.bucketBy(n, key).option("path", path).format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables that ``materialize`` writes inside the block, also when it fails.
+    """Delete the tables that ``materialize`` and ``bucketed`` write inside the block, also when it fails.
 
     What the block returns must be a ``result`` or not depend on those tables.
     """
@@ -97,5 +117,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         _open_blocks.reset(token)
         context = spark.sparkContext
         for folder in made:
+            if folder in _bucketed_tables:
+                spark.sql(f"DROP TABLE IF EXISTS {_bucketed_tables.pop(folder)}")
             path = context._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
