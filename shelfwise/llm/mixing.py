@@ -18,9 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.plans.joins import broadcast_if_small
 from shelfwise.session import materialize
 
 GROUP_ROWS = 4096
+# Cells of a source that are taken or left as a whole where texts would have to be moved otherwise.
+CELLS = 1 << 14
 _EPS = 1e-9
 
 
@@ -50,8 +53,8 @@ def targets(sources: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
     return known.select("source", "source_size", F.least("most", F.coalesce(F.col("weight") * F.col("level"), "most")).alias("target"))
 
 
-def settle(chances: np.ndarray, sizes: np.ndarray, seed: int, land: bool) -> np.ndarray:
-    """Move ``chances`` to 0 or 1, keeping their sum and their sum weighted by ``sizes``.
+def settle(chances: np.ndarray, sizes: np.ndarray, seed: int, land: bool, counts: np.ndarray | None = None) -> np.ndarray:
+    """Move ``chances`` to 0 or 1, keeping their sums weighted by ``counts`` (default: all 1) and by ``sizes``.
 
     Without ``land`` up to two entries may stay between 0 and 1. With it these are decided too: first
     the weighted sum is kept for two, then the last one is drawn, and the small error that this leaves is mended.
@@ -59,6 +62,7 @@ def settle(chances: np.ndarray, sizes: np.ndarray, seed: int, land: bool) -> np.
     """
     out, rng, open_ones = chances.astype(float).tolist(), random.Random(seed), []
     size = sizes.tolist()
+    count = [1] * len(size) if counts is None else counts.tolist()
 
     def move(units: list[int], direction: tuple[float, ...]) -> None:
         up = down = float("inf")
@@ -78,8 +82,9 @@ def settle(chances: np.ndarray, sizes: np.ndarray, seed: int, land: bool) -> np.
             continue
         open_ones.append(i)
         if len(open_ones) == 3:
-            a, b, c = (size[j] for j in open_ones)
-            move(list(open_ones), (b - c, c - a, a - b) if len({a, b, c}) > 1 else (1.0, -1.0, 0.0))
+            (a, b, c), (k, m, n) = ([own[j] for j in open_ones] for own in (size, count))
+            direction = (b * n - c * m, c * k - a * n, a * m - b * k)
+            move(list(open_ones), direction if any(direction) else (1.0, -k / m, 0.0))
     while land and open_ones:
         if len(open_ones) == 2:
             a, b = (size[j] for j in open_ones)
@@ -110,7 +115,7 @@ def _settle_groups(units: DataFrame, groups: Column) -> DataFrame:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id"], ascending=False, kind="stable", na_position="last")
         seed = int(rows["size"].sum()) * 1_000_003 + len(rows)
-        rows["chance"] = settle(rows["chance"].to_numpy(), rows["size"].to_numpy(), seed, bool(rows["parts"].iloc[0] <= 1))
+        rows["chance"] = settle(rows["chance"].to_numpy(), rows["size"].to_numpy(), seed, bool(rows["parts"].iloc[0] <= 1), rows["documents"].to_numpy())
         return rows.drop(columns=["part", "parts"])
 
     schema = ", ".join(f"{c} {t}" for c, t in units.dtypes)
@@ -127,7 +132,13 @@ def mix(
     repeats counted). A document is taken at most ``most`` times, rounded up. Null or blank texts have size 0; null
     is a source of its own. The same rows give the same result in any order or partitioning.
     """
-    sized = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", n_words(F.col("text")).alias("size")), "sizes")
+    one = F.lit(1).cast("long").alias("documents")
+    return _mix(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", n_words(F.col("text")).alias("size"), one), weights, share, most)
+
+
+def _mix(units: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """``mix`` for units of one or more ``documents`` with a common ``size``."""
+    sized = materialize(units, "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     aimed = targets(sources, weights, share, most).withColumnRenamed("source", "s")
     aimed = materialize(aimed.join(sources.select(F.col("source").alias("t"), "n"), F.col("s").eqNullSafe(F.col("t"))).drop("t"), "targets")
@@ -151,12 +162,18 @@ def mix(
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """``docs`` with every row repeated as often as ``mix`` takes it; columns unchanged.
+    """``docs`` with every row repeated so that sources come near their targets (see ``targets``); columns unchanged.
 
-    Rows that share an id are all taken as often as the most taken of them.
+    The documents of a source are dealt to at most ``CELLS`` cells by a hash of their id, and ``mix`` decides on whole cells. So
+    the decisions are few however many documents there are, and no text has to be moved to meet them. A source with
+    far fewer documents is in effect mixed document by document. Rows with the same id and source are taken equally often.
     """
-    counts = mix(docs, weights, share, most).groupBy("doc_id").agg(F.max("copies").alias("shelfwise_copies"))
-    counts = materialize(counts.where("shelfwise_copies > 0").withColumnRenamed("doc_id", "shelfwise_doc_id"), "copies")
-    taken = docs.join(counts, F.col("doc_id").cast("long").eqNullSafe(F.col("shelfwise_doc_id")))
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(CELLS))
+    sizes = docs.select("source", cell.alias("doc_id"), n_words(F.col("text")).alias("size")).groupBy("source", "doc_id")
+    cells = sizes.agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("documents"))
+    counts = _mix(cells, weights, share, most).where("copies > 0")
+    counts = materialize(counts.select(F.col("source").alias("shelfwise_source"), F.col("doc_id").alias("shelfwise_cell"), "copies"), "copies")
+    same = (cell == F.col("shelfwise_cell")) & docs["source"].eqNullSafe(F.col("shelfwise_source"))
+    taken = docs.join(broadcast_if_small(counts.withColumnRenamed("copies", "shelfwise_copies")), same)
     repeats = F.explode(F.sequence(F.lit(1), F.col("shelfwise_copies")))
     return taken.withColumn("shelfwise_copy", repeats).select(*[taken[c] for c in docs.columns])

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.words import distinct, mix, text_shingles
-from shelfwise.session import materialize, temporary_tables
+from shelfwise.session import bucketed, materialize, temporary_tables
 
 # Coordinates of a sketch. Bands take the first ones; one bit of each is kept for comparing sketches.
 COORDINATES = 512
@@ -272,9 +272,11 @@ def _grouped(docs: DataFrame, words: int, percent: int, bands: int, rows: int) -
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns unchanged.
 
-    Of rows that share the id kept, one stays. Rows without id all stay.
+    Of rows that share the id kept, one of each text stays. Rows without id all stay.
     """
     with temporary_tables(docs.sparkSession):
+        # The texts are dealt by id once. After that only ids and the texts that are compared move.
+        docs = bucketed(docs, "documents-by-id", "doc_id", result=True)
         by_id = near_duplicates(docs, words, percent).where("doc_id is not null").groupBy("doc_id")
         found = by_id.agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1")
         found = materialize(found.withColumnRenamed("doc_id", "shelfwise_doc_id"), "dropped", result=True)
@@ -283,4 +285,5 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     again = found.where("kept")
     if again.isEmpty():
         return left
-    return left.unionByName(docs.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
+    # Of equal texts of an id one stays.
+    return left.unionByName(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
