@@ -32,9 +32,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}")
-ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY-----\s+([A-Za-z0-9+/=\s]+)-----END")
+ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)-----END")
 
-# Every pattern but the assignment needs a run of at least this many characters of an encoding.
+# Access keys, hex strings and unarmoured keys need a run of at least this many characters of an encoding.
 LEAST_RUN = 20
 _ENCODING = np.zeros(256, bool)
 _ENCODING[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", np.uint8)] = True
@@ -112,17 +112,19 @@ def find_secrets(text: str, encoded: bool = True) -> list[tuple[str, int, int]]:
     lower = text.lower()
     if any(k in lower for k in KEYWORDS):
         out += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    if "eyJ" in text:
+        out += [("token", *m.span()) for m in TOKEN.finditer(text) if is_token(m[1], m[2])]
+    found = set()
     if encoded:
         if "AKIA" in text:
             out += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         out += [("hex", *m.span()) for m in HEX.finditer(text)]
-        out += [("token", *m.span()) for m in TOKEN.finditer(text) if is_token(m[1], m[2])]
         found = {("key", *m.span()) for m in ENCODED.finditer(text) if any(map(is_key, decoded(m[0])))}
-        if "-----BEGIN " in text:
-            armoured = [m for m in ARMOURED.finditer(text) if any(map(is_key, decoded(m[1])))]
-            found = {f for f in found if not any(m.start() <= f[1] < m.end() for m in armoured)}
-            found |= {("key", *m.span(1)) for m in armoured}
-        out += found
+    if "-----BEGIN " in text:
+        armoured = [m for m in ARMOURED.finditer(text) if any(map(is_key, decoded(m[1])))]
+        found = {f for f in found if not any(m.start() <= f[1] < m.end() for m in armoured)}
+        found |= {("key", *m.span(1)) for m in armoured}
+    out += found
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
