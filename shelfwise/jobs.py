@@ -18,6 +18,7 @@ from shelfwise.operators import extract as X
 from shelfwise.operators import graph as G
 from shelfwise.operators import lookup as L
 from shelfwise.operators import normalize as N
+from shelfwise.operators import patterns as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import ranking as K
 from shelfwise.operators import recommend as M
@@ -299,6 +300,22 @@ def co_purchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.co_purchase_rank(dump(spark, data_dir))
 
 
+def similar_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.similar_product_clusters(load_catalog(spark, data_dir).related_products)
+
+
+# Patterns over all reviews -----------------------------------------------------
+
+
+def review_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = load_catalog(spark, data_dir)
+    return P.review_totals_cube(cat.products, cat.reviews)
+
+
+def co_reviewing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.co_reviewing_customers(load_catalog(spark, data_dir).reviews)
+
+
 # Recommendations ---------------------------------------------------------------
 
 

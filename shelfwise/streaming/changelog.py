@@ -53,12 +53,17 @@ def run_available(aggregated: DataFrame, target: str, checkpoint: str) -> None:
         raise q.exception()
 
 
-def read_latest(spark: SparkSession, target: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table: for each key, the values of its latest batch."""
+def read_all(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of every committed batch, each once, with their ``batch_id``."""
     batches = V.committed_batches(spark, f"{target.rstrip('/')}/_commits")
     if not batches:
         raise ValueError(f"no committed batch under {target}")
     paths = [V.attempt_path(target, b, a) for b, a in sorted(batches.items())]
-    log = spark.read.option("basePath", target.rstrip("/")).parquet(*paths).drop("attempt")
+    return spark.read.option("basePath", target.rstrip("/")).parquet(*paths).drop("attempt")
+
+
+def read_latest(spark: SparkSession, target: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The current table: for each key, the values of its latest batch."""
+    log = read_all(spark, target)
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
     return latest.select(*keys, *[F.col("_l." + v).alias(v) for v in values])

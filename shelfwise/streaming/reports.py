@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import rounded_mean
+from shelfwise.operators.patterns import review_bursts
 from shelfwise.operators.reports import top_reviewers_by_group
 from shelfwise.schema import REVIEWS
 from shelfwise.streaming.changelog import read_latest, run_available
@@ -53,6 +54,16 @@ def read_daily_rating_trend(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def read_review_bursts(spark: SparkSession, state_dir: str, gap_days: int = 7, min_reviews: int = 3) -> DataFrame:
+    """The current bursts of reviews (see :func:`shelfwise.operators.patterns.review_bursts`).
+
+    They are read from the state that ``update_daily_rating_trend`` keeps. A late review
+    updates its day, so it can begin or lengthen a burst or join two, whenever it arrives.
+    """
+    cur = read_latest(spark, f"{state_dir}/changes", ["product_asin", "review_date"], ["n_reviews", "rating_sum"])
+    return review_bursts(cur, gap_days, min_reviews)
+
+
 def reviewer_state(reviews: DataFrame) -> DataFrame:
     """Streaming per (product, customer) review count."""
     return reviews.groupBy("product_asin", "customer_id").agg(F.count(F.lit(1)).alias("n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 from pathlib import Path
@@ -10,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import reports as R
+from shelfwise.operators.patterns import review_bursts
 from shelfwise.plans.ingest import ingest
+from shelfwise.schema import REVIEWS
 from shelfwise.sources.catalog import load_catalog
 from shelfwise.sources.dump import read_dump_lines
+from shelfwise.streaming import alerts
 from shelfwise.streaming import ingest as SI
 from shelfwise.streaming import reports as SR
 
@@ -41,11 +45,30 @@ def test_review_streams_equal_batch_reports(spark, small_dir, scratch):
     assert sorted(SR.read_daily_rating_trend(spark, trend).collect()) == sorted(
         R.daily_rating_trend_all(reviews).collect()
     )
+    assert sorted(SR.read_review_bursts(spark, trend).collect()) == sorted(review_bursts(SR.daily_rating_state(reviews)).collect())
     assert sorted(SR.read_top_reviewers(spark, reviewers, cat.products).collect()) == sorted(
         R.top_reviewers_by_group(cat.products, reviews).collect()
     )
 
 
+def test_alerts_are_raised_once_over_a_restart(spark, scratch):
+    # Made-up ratings of one product: good, then bad, a recovery, then bad again; another one only has bad ratings.
+    ratings = [5] * 6 + [1, 1, 1] + [5] * 5 + [1, 2]
+    rows = [(i, "p", "c", r, dt.date(2001, 1, 1) + dt.timedelta(days=i), 0, 0) for i, r in enumerate(ratings)]
+    rows += [(100 + i, "q", "c", 1, dt.date(2001, 1, 1), 0, 0) for i in range(9)]
+    reviews = spark.createDataFrame(rows, REVIEWS)
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    for i, part in enumerate(("review_id < 8", "review_id between 8 and 12", "review_id > 12")):
+        _arrive(reviews.where(part), source, i, scratch)
+        alerts.update_rating_alerts(spark, source, state, k=2)
+    alerts.update_rating_alerts(spark, source, state, k=2)
+    found = sorted((r.review_id, str(r.recent_rating), str(r.earlier_rating)) for r in alerts.read_rating_alerts(spark, state).collect())
+    assert found == [(6, "3.00", "5.00"), (14, "3.00", "4.08")]  # 53 / 13
+    _arrive(reviews.where("review_id = 5"), source, 3, scratch)
+    with pytest.raises(Exception, match="arrived after later ones"):
+        alerts.update_rating_alerts(spark, source, state, k=2)
+
+
 def test_dump_stream_equals_full_load(spark, small_dir, scratch):
     lines = read_dump_lines(spark, f"{small_dir}/dump_lines.parquet")
     names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
