@@ -169,7 +169,7 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
 
 def test_quality_learns_from_the_surest_of_all_unlabelled_documents(spark):
     text = "concat_ws(' ', transform(sequence(1, 30), i -> concat(if(id % 2 = 0, 'w', '%$'), hash(id, i) % 4000)))"
-    docs = spark.range(9000).selectExpr("id as doc_id", f"{text} as text", "'en' as lang", "'s' as source").localCheckpoint()
+    docs = spark.range(9000).selectExpr("id as doc_id", f"{text} as text", "'en' as lang", "'s' as source").checkpoint()
     known = spark.range(200).selectExpr("id as doc_id", "cast(id % 2 = 0 as int) as quality")
     last = docs.where("doc_id >= 200 and crc32(cast(doc_id as string)) % 5 != 0").orderBy(F.desc(F.xxhash64("doc_id"))).limit(20)
     rare = last.select("doc_id", F.expr("repeat(concat('%$%$ ', doc_id), 50)").alias("text"), "lang", F.lit("rare").alias("source"))
