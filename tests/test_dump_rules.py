@@ -1,4 +1,4 @@
-"""Grammar edge cases, and every extraction and load table against a plain Python parser."""
+"""The dump grammar at its edges: odd lines, repeated records and values that do not fit."""
 
 from __future__ import annotations
 
