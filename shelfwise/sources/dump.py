@@ -69,27 +69,25 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     text = spark.read.text(paths)
     folders = {posixpath.dirname(re.sub("/+", "/", f)) for f in text.inputFiles()}
     shared = len(posixpath.commonpath(folders).split("/")) if folders else 0
-    raw = text.select(
-        F.make_valid_utf8(F.col("value")).alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    raw = materialize(raw, "text-lines")
-    splits = raw.groupBy("_path", "_split").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
-    )
-    w = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_path", "_split", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
-    )
-    parts = F.split("_path", "/+")
+    parts = F.split("path", "/+")
     name = F.array_join(F.slice(parts, shared + 1, F.size(parts)), "/")
-    return raw.join(offsets, ["_path", "_split"]).select(
-        F.regexp_replace(name, COMPRESSION_SUFFIX, "").alias("file_name"),
-        (F.col("_before") + (F.col("_mono") - F.col("_first")) + 1).alias("line_no"),
-        "line",
-    )
+    return number_text_lines(with_split(text)).select(F.regexp_replace(name, COMPRESSION_SUFFIX, "").alias("file_name"), "line_no", "line")
+
+
+def with_split(text: DataFrame) -> DataFrame:
+    """Lines read from text files (``value``) with their file's ``path`` and the start of the ``split`` that they were read in."""
+    return text.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"))
+
+
+def number_text_lines(text: DataFrame) -> DataFrame:
+    """(``path``, ``line_no``, ``line``) for lines ``with_split``, which are read once, into a table in the checkpoint folder."""
+    raw = text.select(F.make_valid_utf8(F.col("value")).alias("line"), "path", "split", F.monotonically_increasing_id().alias("_mono"))
+    raw = materialize(raw, "text-lines")
+    splits = raw.groupBy("path", "split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    w = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "split", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    number = F.col("_before") + (F.col("_mono") - F.col("_first")) + 1
+    return raw.join(offsets, ["path", "split"]).select("path", number.alias("line_no"), "line")
 
 
 # Lines that a decoding task hands on at a time.

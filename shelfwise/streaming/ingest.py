@@ -47,7 +47,7 @@ from shelfwise.schema import CATALOG_TABLES
 from shelfwise.session import materialize, temporary_tables
 from shelfwise.sinks import versioned as V
 from shelfwise.sinks.files import publish_catalog
-from shelfwise.sources.dump import DUMP_FILES_SCHEMA, DUMP_LINES_SCHEMA, decode_dump_files
+from shelfwise.sources.dump import DUMP_FILES_SCHEMA, DUMP_LINES_SCHEMA, decode_dump_files, number_text_lines, with_split
 
 
 class CatalogLog:
@@ -338,6 +338,14 @@ def text_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("file_name"), "content")
 
 
+def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the text files anywhere below ``folder``, plain or compressed, as a stream.
+
+    Spark reads large plain files in several tasks and compressed ones line by line, so files may have any size.
+    """
+    return with_split(spark.readStream.option("recursiveFileLookup", "true").text(folder))
+
+
 def _merge_stream(spark: SparkSession, arriving: DataFrame, catalog_dir: str, merge: Callable[[DataFrame, int], None]) -> None:
     q = (
         arriving.writeStream.foreachBatch(merge)
@@ -360,18 +368,21 @@ def ingest_available_files(spark: SparkSession, source_dir: str, catalog_dir: st
     _merge_stream(spark, dump_line_stream(spark, source_dir), catalog_dir, lambda df, n: merge_files(log, df, n))
 
 
-def ingest_available_text(spark: SparkSession, files: DataFrame, catalog_dir: str) -> None:
-    """Like :func:`ingest_available_files` for a stream of whole files (``file_name``, ``content``).
+def ingest_available_text(spark: SparkSession, text: DataFrame, catalog_dir: str) -> None:
+    """Like :func:`ingest_available_files` for text: a ``text_line_stream``, or whole files (``file_name``, ``content``).
 
-    Each arrival's files are decoded once into a line table, which goes when they are merged.
+    Each arrival's files are turned into a line table once, which goes when they are merged. A whole file is decoded in
+    one task, which limits it to 2 GB.
     """
     log = CatalogLog(spark, catalog_dir)
 
     def merge(arrived: DataFrame, arrival: int) -> None:
         with temporary_tables(spark):
-            merge_files(log, materialize(decode_dump_files(arrived), "arrived-lines"), arrival)
+            whole = "content" in arrived.columns
+            lines = decode_dump_files(arrived) if whole else number_text_lines(arrived).withColumnRenamed("path", "file_name")
+            merge_files(log, materialize(lines, "arrived-lines"), arrival)
 
-    _merge_stream(spark, files, catalog_dir, merge)
+    _merge_stream(spark, text, catalog_dir, merge)
 
 
 def publish_current(spark: SparkSession, catalog_dir: str, target: str) -> dict[str, int]:

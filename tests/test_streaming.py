@@ -164,6 +164,28 @@ def test_text_files_merge_over_a_restart(spark, scratch):
     ]
 
 
+def test_text_lines_are_read_in_splits(spark, scratch):
+    # Made-up records in a plain file that is cut into many splits, and an update in a compressed one.
+    plain = "\r\n".join(f"Id: {i}\r\nASIN: B{i:03d}\r\n  title: T{i}\r\n  group: Book" for i in range(300))
+    source, catalog = Path(scratch, "source"), os.path.join(scratch, "catalog")
+    source.mkdir()
+    (source / "a.txt").write_text(plain, newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        assert text_parts(spark, source) > 4
+        SI.ingest_available_text(spark, SI.text_line_stream(spark, str(source)), catalog)
+        (source / "b.txt.gz").write_bytes(gzip.compress(b"Id: 900\nASIN: B007\n  title: New\n  group: Music"))
+        SI.ingest_available_text(spark, SI.text_line_stream(spark, str(source)), catalog)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {r.asin: (r.source_id, r.title, r.group_name) for r in SI.CatalogLog(spark, catalog).current("products").collect()}
+    assert got == {f"B{i:03d}": (i, f"T{i}", "Book") for i in range(300)} | {"B007": (7, "New", "Music")}
+
+
+def text_parts(spark, folder):
+    return spark.read.text(str(folder)).select(F.spark_partition_id()).distinct().count()
+
+
 def test_replayed_batch_counts_once(spark, scratch):
     from shelfwise.streaming.changelog import batch_writer, read_latest
 
