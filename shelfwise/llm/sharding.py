@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import new_work_dir
+from shelfwise.sinks.versioned import children, exists
 
 SLOTS = 4096
 
@@ -66,6 +67,12 @@ def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{folder}/version={version}")
 
 
+def map_versions(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The newest complete version of the map (0: none), and the highest number in use, also by a stopped write."""
+    numbers = [int(name.split("=")[1]) for name in children(spark, folder) if name.startswith("version=")]
+    return max((n for n in numbers if exists(spark, f"{folder}/version={n}/_SUCCESS")), default=0), max(numbers, default=0)
+
+
 def slotted(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, ``size``, ``text_crc32`` and ``virtual_slot``.
 
@@ -82,8 +89,9 @@ def assign_shards(docs: DataFrame, shards: int = 24, folder: str | None = None)
     """Put every row into one of ``shards`` shards with nearly equal bytes in each.
 
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` (the row's place in its shard, from 0
-    without gaps) and ``virtual_slot``. The map's versions go to ``folder`` (default: a new one in the
-    checkpoint folder): 1 before and 2 after the sizes are known. Null ids and texts are
+    without gaps) and ``virtual_slot``. The newest map in ``folder`` (default: a new one in the checkpoint folder) is edited for
+    the rows' sizes and stored as its next version, so rows mostly stay in the shards of the last run. An empty folder first
+    gets a map made before any sizes are known. Null ids and texts are
     placed like others; identical rows share a virtual slot.
     """
     spark = docs.sparkSession
@@ -93,11 +101,14 @@ def assign_shards(docs: DataFrame, shards: int = 24, folder: str | None = None)
     sizes_path = new_work_dir(spark, "slot-sizes")
     sizes.write.parquet(sizes_path)
     sizes = spark.read.parquet(sizes_path)
-    save_map(first_map(spark, shards), folder, 1)
-    save_map(rebalanced(load_map(spark, folder, 1), sizes, shards), folder, 2)
+    newest, used = map_versions(spark, folder)
+    if not newest:
+        newest = used = used + 1
+        save_map(first_map(spark, shards), folder, newest)
+    save_map(rebalanced(load_map(spark, folder, newest), sizes, shards), folder, used + 1)
 
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    placed = load_map(spark, folder, 2).join(sizes, "virtual_slot")
+    placed = load_map(spark, folder, used + 1).join(sizes, "virtual_slot")
     placed = placed.select("virtual_slot", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     in_slot = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
     return (
@@ -110,7 +121,10 @@ def assign_shards(docs: DataFrame, shards: int = 24, folder: str | None = None)
 
 
 def with_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """``docs`` with the column ``shard`` (replacing one of that name), for writing one folder for each shard."""
+    """``docs`` with the column ``shard`` (replacing one of that name), for writing one folder for each shard.
+
+    Null ids and texts are placed like others.
+    """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "slot-maps")
     sizes = slotted(docs).groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
     save_map(rebalanced(first_map(spark, shards), sizes, shards), folder, 1)
