@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import approx as A
+from shelfwise.operators import documents as D
 from shelfwise.operators import extract as X
 from shelfwise.operators import graph as G
 from shelfwise.operators import lookup as L
@@ -26,7 +27,7 @@ from shelfwise.operators import reports as R
 from shelfwise.plans import dashboard as B
 from shelfwise.plans.ingest import ingest
 from shelfwise.session import new_work_dir
-from shelfwise.sinks.files import publish_catalog
+from shelfwise.sinks.files import publish_catalog, write_json_lines
 from shelfwise.sources.catalog import load_catalog, load_stored_catalog as _load_stored, table_counts
 from shelfwise.sources.dump import read_dump_lines
 from shelfwise.streaming import ingest as S
@@ -316,6 +317,18 @@ def co_reviewing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.co_reviewing_customers(load_catalog(spark, data_dir).reviews)
 
 
+def products_liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.products_liked_together(spark.read.parquet(f"{data_dir.rstrip('/')}/ratings.parquet"))
+
+
+# Documents ---------------------------------------------------------------------
+
+
+def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's document, written as JSON lines to a fresh folder and read back."""
+    return write_json_lines(D.product_documents(load_catalog(spark, data_dir)), new_work_dir(spark, "documents"))
+
+
 # Recommendations ---------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Writing catalog tables (Parquet) and reports (CSV)."""
+"""Writing catalog tables (Parquet), reports (CSV) and documents (JSON lines)."""
 
 from __future__ import annotations
 
@@ -112,3 +112,14 @@ def export_csv(df: DataFrame, folder: str, name: str) -> tuple[int, bool]:
         raise RuntimeError(f"could not move the CSV of report {name} into place")
     fs.delete(staging_path, True)
     return n, True
+
+
+def write_json_lines(df: DataFrame, folder: str) -> DataFrame:
+    """Write one JSON object per row and line to the new folder ``folder``, and return the rows read back from it.
+
+    NULL fields are written, so every object has all fields. An existing folder, a failed write and a
+    line that does not fit the columns are errors.
+    """
+    df.write.mode("errorifexists").options(ignoreNullFields="false", encoding="UTF-8", lineSep="\n").json(folder)
+    reader = df.sparkSession.read.schema(df.schema).options(mode="FAILFAST", encoding="UTF-8", lineSep="\n")
+    return reader.json(folder)
