@@ -1,10 +1,11 @@
 """Finding benchmark items inside documents by SimHash of item-sized windows.
 
-A window of a document that is as long as an item gets a 64-bit SimHash of its word
-shingles. The fingerprints of the items are indexed by eight blocks of eight
+A window of a document that is as long as an item gets a 128-bit SimHash of its word
+shingles. The fingerprints of the items are listed by the values of eight blocks of 16
 bits: a fingerprint within the search radius differs in at most an eighth of
-the radius in one block at least, so looking every block up finds all of
-them. The candidates are then compared by exact weighted shingle similarity. A shingle weighs
+the radius in one block at least, so looking up every value that near in every block finds all of
+them, and few others. At a similarity of 0.8 fingerprints differ in 19 bits on average, and one pair in 500 differs in
+more than the radius of 31. The candidates are then compared by exact weighted shingle similarity. A shingle weighs
 as much as it occurs in the window or the item, so whether an item is found does not depend on the other items.
 
 Similar windows share at least one shingle with the item, which also tells where in the
@@ -22,18 +23,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import hashed_shingles, hashed_words, runs, text_shingles, utf8
+from shelfwise.llm.words import hashed_shingles, hashed_words, mix, runs, text_shingles, utf8
 
 # Items are indexed in parts of about this many bytes of text, one pass over the documents each,
 # so the index that every task receives has a fixed size.
 INDEX_BYTES = 4_000_000
 BLOCKS = 8
+VALUES = 1 << 16
 
 
-def simhash(shingles: np.ndarray) -> np.uint64:
-    """The 64 majority bits of shingle hashes, repeated ones counted each time."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1)
-    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).view(np.uint64)[0]
+def simhash(shingles: np.ndarray) -> np.ndarray:
+    """The 128 majority bits of shingle hashes, repeated ones counted each time, as two integers."""
+    wide = np.stack([shingles, mix(shingles + np.uint64(1))], axis=1)
+    bits = np.unpackbits(wide.view(np.uint8), axis=1)
+    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).view(np.uint64)
 
 
 class ItemIndex:
@@ -56,12 +59,25 @@ class ItemIndex:
         self.known = np.unique(np.concatenate([*(s for s, _ in self.sets), np.empty(0, np.uint64)]))
         where = [(h, k, p) for k, i in enumerate(used) for p, h in enumerate(shingles[i])]
         order = np.argsort(np.array([w[0] for w in where], np.uint64), kind="stable")
-        self.at = np.array([w[1:] for w in where], np.int64).reshape(-1, 2)[order]
+        self.at = np.array([w[1:] for w in where], np.int32).reshape(-1, 2)[order]
         self.at_hash = np.array([w[0] for w in where], np.uint64)[order]
-        self.prints = np.array([simhash(shingles[i]) for i in used], np.uint64)
-        blocks = self.prints.view(np.uint8).reshape(-1, BLOCKS)
-        apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ blocks[None])
-        self.near = apart <= radius // BLOCKS  # by block value, item and block
+        self.prints = np.array([simhash(shingles[i]) for i in used], np.uint64).reshape(-1, 2)
+        # Items in order of block and block value, and where each value's items start.
+        keys = (self.prints.view(np.uint16).reshape(-1, BLOCKS) + np.arange(BLOCKS) * VALUES).ravel()
+        self.listed = (np.argsort(keys, kind="stable") // BLOCKS).astype(np.int32)
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=BLOCKS * VALUES))]).astype(np.int32)
+        values = np.arange(VALUES, dtype=np.uint16)
+        self.flips = values[np.bitwise_count(values) <= radius // BLOCKS]
+
+    def near(self, own: np.ndarray) -> np.ndarray:
+        """Numbers of the items whose fingerprints are within the radius of ``own``."""
+        keys = ((own.view(np.uint16)[:, None] ^ self.flips) + np.arange(BLOCKS)[:, None] * VALUES).ravel()
+        low, size = self.starts[keys], self.starts[keys + 1] - self.starts[keys]
+        some = np.flatnonzero(size)
+        low, size = low[some], size[some]
+        found = self.listed[np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)]
+        first, second = (self.prints[found] ^ own).T
+        return np.unique(found[np.bitwise_count(first) + np.bitwise_count(second) <= self.radius])
 
     def matches(self, shingles: np.ndarray, similarity: float) -> list[tuple[int, float, int, int]]:
         """(item id, similarity, first word, number of words) of the best window for each item found."""
@@ -79,14 +95,11 @@ class ItemIndex:
         best: dict[int, tuple[float, int, int]] = {}
         for start, size in windows.tolist():
             window = shingles[start : start + max(1, size - self.words + 1)]
-            own = simhash(window)
-            block = own.reshape(1).view(np.uint8)
-            near = self.near[block, :, np.arange(BLOCKS)].any(axis=0)
-            near &= np.bitwise_count(self.prints ^ own) <= self.radius
-            if not near.any():
+            near = self.near(simhash(window))
+            if not len(near):
                 continue
             inside, times = np.unique(window, return_counts=True)
-            for k in np.flatnonzero(near).tolist():
+            for k in near.tolist():
                 held, item_times = self.sets[k]
                 _, a, b = np.intersect1d(inside, held, assume_unique=True, return_indices=True)
                 shared = np.minimum(times[a], item_times[b]).sum()
@@ -128,7 +141,7 @@ def _per_text(texts: pa.Array, index: ItemIndex, similarity: float) -> Iterator[
 
 
 def contaminated(
-    docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8, radius: int = 20
+    docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8, radius: int = 31
 ) -> DataFrame:
     """Documents that hold a benchmark item: one row for each document and item found.
 
@@ -159,7 +172,7 @@ def contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8, radius: int = 20
+    docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8, radius: int = 31
 ) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; columns unchanged."""
     for index in _indexes(items, words, radius):
