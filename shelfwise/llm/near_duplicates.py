@@ -11,7 +11,9 @@ on a whole band of coordinates are compared on their full sets.
 Large groups are never expanded into all pairs: documents with equal sets are
 first merged into one representative, and the members of each band bucket are
 compared with its leader. Only documents that this leaves apart from most of their
-bucket are then compared with all its members, in blocks of bounded size. Pairs whose sketches
+bucket are then compared with all its members, in blocks of bounded size. Where these are many, such as pages that only share a
+template, the bucket is split first: similar documents share one of their rarest shingles, so only
+documents tied by those stay together. Pairs whose sketches
 differ too much for the wanted similarity, such as documents that share one long passage, are
 left out before their sets are compared.
 """
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.words import distinct, mix, text_shingles
+from shelfwise.plans.joins import hot_keys, salted_join
 from shelfwise.session import bucketed, materialize, temporary_tables
 
 # Coordinates of a sketch. Bands take the first ones; one bit of each is kept for comparing sketches.
@@ -37,6 +40,10 @@ COORDINATES = 512
 BLOCK = 256
 # Documents that are compared with one copy of their leader's text.
 LED = 4096
+# A bucket is split by rare shingles if more blocks than this would each be compared with the whole bucket.
+FEW_BLOCKS = 4
+# Shingles are ordered by how often they occur, counted together where their hashes are equal modulo this.
+COUNTED = 1 << 20
 
 
 def sketch(items: np.ndarray, size: int) -> np.ndarray:
@@ -163,29 +170,84 @@ def _nearest_leaders(led: DataFrame, most_apart: int) -> DataFrame:
     return near.select(F.col("best.leader").alias("a"), F.col("id").alias("b"))
 
 
+def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """The number of documents that hold a shingle, by its hash modulo ``COUNTED``: an array of fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTED, np.int64)
+        for batch in batches:
+            for shingles in text_shingles(batch.column("text"), words):
+                np.add.at(total, distinct(shingles) % np.uint64(COUNTED), 1)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["slot", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(COUNTED, np.int64)
+    out[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+    return out
+
+
+def _families(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(``id``, ``family``): documents tied by shared rare shingles, directly or over others.
+
+    Of n shingles a document shares at least ``percent`` with a similar one. So among the rarest of both, all but that share and
+    one more, there is a common one, whatever the order of shingles is, as long as it is the same for all.
+    """
+    counts = _shingle_counts(texts, words)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for shingles in text_shingles(batch.column("text"), words):
+                shingles = distinct(shingles)
+                order = np.lexsort((shingles, counts[shingles % np.uint64(COUNTED)]))
+                kept.append(shingles[order[: len(shingles) + 1 - math.ceil(len(shingles) * percent / 100)]])
+            ids = np.repeat(batch.column("id").to_numpy(), [len(k) for k in kept])
+            flat = np.concatenate([*kept, np.empty(0, np.uint64)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(flat)], ["id", "shingle"])
+
+    rare = materialize(texts.select("id", "text").mapInArrow(rarest, "id bigint, shingle bigint"), "rare-shingles")
+    shared = rare.groupBy("shingle").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("shingle", "a")
+    ties = salted_join(rare, shared, "shingle", "id", hot_keys(rare, "shingle")).where("id != a")
+    return connected_components(ties.select("a", F.col("id").alias("b"))).withColumnRenamed("component", "family")
+
+
+def _open_groups(rows: DataFrame) -> DataFrame:
+    """Per leader and family: its most frequent tie, the blocks of documents without it, and those of all; none if all have it."""
+    of = ["leader", "family"]
+    ties = rows.groupBy(*of, "tie").agg(F.count(F.lit(1)).alias("n"))
+    groups = ties.groupBy(*of).agg(F.sum("n").alias("n"), F.max(F.struct("n", "tie")).alias("top")).where("n > top.n")
+    return groups.select(
+        *of,
+        F.col("top.tie").alias("top"),
+        F.ceil((F.col("n") - F.col("top.n")) / BLOCK).cast("int").alias("rest_parts"),
+        F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"),
+    )
+
+
 def _linked_blocks(led: DataFrame, links: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between the documents of a leader that are not yet linked to a common one.
 
     Every document carries the best-met leader that it is linked to. Those without the most frequent
-    one among a leader's documents are compared with all of them.
+    one among a leader's documents are compared with all of them, or with those of their family if there are many.
     """
     tied = links.join(led.select(F.col("leader").alias("a"), "met").distinct(), "a").groupBy(F.col("b").alias("id"))
     tied = materialize(tied.agg(F.max(F.struct("met", "a"))["a"].alias("tie")), "ties")
     rows = led.select("leader", "id", "bits").join(tied, "id", "left").withColumn("tie", F.coalesce("tie", "id"))
-    rows = materialize(rows, "led")
-    ties = rows.groupBy("leader", "tie").agg(F.count(F.lit(1)).alias("n"))
-    groups = ties.groupBy("leader").agg(F.sum("n").alias("n"), F.max(F.struct("n", "tie")).alias("top")).where("n > top.n")
-    groups = groups.select(
-        "leader",
-        F.col("top.tie").alias("top"),
-        F.ceil((F.col("n") - F.col("top.n")) / BLOCK).cast("int").alias("rest_parts"),
-        F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"),
-    )
-    rows = materialize(rows.join(materialize(groups, "groups"), "leader").join(texts, "id"), "open-members")
+    rows = materialize(rows.withColumn("family", F.lit(0).cast("long")), "led")
+    groups = materialize(_open_groups(rows), "groups")
+    crowded = groups.where(F.col("rest_parts") > FEW_BLOCKS).select("leader")
+    if not crowded.isEmpty():
+        inside = materialize(rows.join(crowded, "leader", "left_semi").drop("family"), "crowded")
+        families = _families(texts.join(inside.select("id").distinct(), "id"), words, percent)
+        rows = rows.join(crowded, "leader", "left_anti").unionByName(inside.join(families, "id"))
+        rows = materialize(rows, "split")
+        groups = materialize(_open_groups(rows), "groups")
+    rows = materialize(rows.join(groups, ["leader", "family"]).join(texts, "id"), "open-members")
 
     def dealt(df: DataFrame, own: str, n: str, other: str, copies: str) -> DataFrame:
         df = df.withColumn(own, F.pmod(F.xxhash64("id"), n)).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
-        return df.select("leader", F.col("row").cast("int"), F.col("col").cast("int"), "id", "tie", "bits", "text")
+        return df.select("leader", "family", F.col("row").cast("int"), F.col("col").cast("int"), "id", "tie", "bits", "text")
 
     most_apart = _most_apart(percent)
 
@@ -212,8 +274,8 @@ def _linked_blocks(led: DataFrame, links: DataFrame, texts: DataFrame, words: in
                         own_ties[own_ties == tie] = own_ties[k]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    rest = dealt(rows.where("tie != top"), "row", "rest_parts", "col", "parts").groupBy("leader", "row", "col")
-    every = dealt(rows, "col", "parts", "row", "rest_parts").groupBy("leader", "row", "col")
+    rest = dealt(rows.where("tie != top"), "row", "rest_parts", "col", "parts").groupBy("leader", "family", "row", "col")
+    every = dealt(rows, "col", "parts", "row", "rest_parts").groupBy("leader", "family", "row", "col")
     return rest.cogroup(every).applyInPandas(compare, "a bigint, b bigint")
 
 
