@@ -6,11 +6,15 @@ the batch and then commits it. A batch replayed after a restart writes and
 commits an identical attempt; readers use one committed attempt per batch, so
 output is exactly once and nothing is overwritten. The current table is the
 latest row per key.
+
+Counts and sums need no running state: each batch is summed by itself, and the
+current table is the total over all batches.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +23,29 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.sinks import versioned as V
 
 
-def batch_writer(target: str):
-    """A ``foreachBatch`` function writing and committing each batch."""
+def batch_writer(target: str, summary: Callable[[DataFrame, int], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing and committing each batch, or its ``summary(batch, batch_id)``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(V.attempt_path(target, batch_id, attempt))
+        rows = summary(batch, batch_id) if summary else batch
+        rows.write.mode("errorifexists").parquet(V.attempt_path(target, batch_id, attempt))
         V.commit_batch(batch.sparkSession, f"{target.rstrip('/')}/_commits", batch_id, attempt)
 
     return write
 
 
 def start_changelog(
-    aggregated: DataFrame, target: str, checkpoint: str, name: str | None = None
+    aggregated: DataFrame,
+    target: str,
+    checkpoint: str,
+    name: str | None = None,
+    summary: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Run ``aggregated`` over all data available now, writing changed rows to ``target``."""
+    """Run ``aggregated`` over all data available now, writing changed rows, or each batch's ``summary``, to ``target``."""
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(target))
+        .foreachBatch(batch_writer(target, summary))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
@@ -45,9 +54,11 @@ def start_changelog(
     return writer.start()
 
 
-def run_available(aggregated: DataFrame, target: str, checkpoint: str) -> None:
+def run_available(
+    aggregated: DataFrame, target: str, checkpoint: str, summary: Callable[[DataFrame, int], DataFrame] | None = None
+) -> None:
     """Process every input available now, then stop; raises if the stream failed."""
-    q = start_changelog(aggregated, target, checkpoint)
+    q = start_changelog(aggregated, target, checkpoint, summary=summary)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -67,3 +78,8 @@ def read_latest(spark: SparkSession, target: str, keys: list[str], values: list[
     log = read_all(spark, target)
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
     return latest.select(*keys, *[F.col("_l." + v).alias(v) for v in values])
+
+
+def read_total(spark: SparkSession, target: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The current table where each batch holds its own sums: for each key, the total over all batches."""
+    return read_all(spark, target).groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])

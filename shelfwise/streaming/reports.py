@@ -1,8 +1,9 @@
 """Reports kept current while reviews arrive as a stream.
 
-Both keep the smallest useful state: per (product, day) count and rating sum,
-or per (product, customer) count. No watermark is set, so a late review
-updates its day however late it arrives. The report is read from the
+Each batch is summed by itself, into one row per (product, day) with count and
+rating sum, or per (product, customer) with count, and the report adds up all
+batches. So a late review updates its day however late it arrives, and a batch
+costs no more the more reviews came before it. The report is read from the
 changelog with the same operators as the batch reports.
 """
 
@@ -15,11 +16,11 @@ from shelfwise.functions.numeric import rounded_mean
 from shelfwise.operators.patterns import review_bursts
 from shelfwise.operators.reports import top_reviewers_by_group
 from shelfwise.schema import REVIEWS
-from shelfwise.streaming.changelog import read_latest, run_available
+from shelfwise.streaming.changelog import read_total, run_available
 
 
-def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Reviews files in ``source_dir`` as a stream, oldest file first."""
+def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1_000_000) -> DataFrame:
+    """Reviews files in ``source_dir`` as a stream, oldest file first; files that arrive together are taken together."""
     return (
         spark.readStream.schema(REVIEWS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -28,7 +29,7 @@ def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
 
 
 def daily_rating_state(reviews: DataFrame) -> DataFrame:
-    """Streaming per (product, day) review count and rating sum."""
+    """Per (product, day) review count and rating sum."""
     return reviews.groupBy("product_asin", "review_date").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("rating").alias("rating_sum")
     )
@@ -37,15 +38,16 @@ def daily_rating_state(reviews: DataFrame) -> DataFrame:
 def update_daily_rating_trend(spark: SparkSession, source_dir: str, state_dir: str) -> None:
     """Fold every review file available in ``source_dir`` into the running trend."""
     run_available(
-        daily_rating_state(review_stream(spark, source_dir)),
-        f"{state_dir}/changes",
-        f"{state_dir}/checkpoint",
+        review_stream(spark, source_dir),
+        f"{state_dir}/sums",
+        f"{state_dir}/sums-checkpoint",
+        lambda batch, _: daily_rating_state(batch),
     )
 
 
 def read_daily_rating_trend(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current trend: (product, day, review count, exact mean rating)."""
-    cur = read_latest(spark, f"{state_dir}/changes", ["product_asin", "review_date"], ["n_reviews", "rating_sum"])
+    cur = read_total(spark, f"{state_dir}/sums", ["product_asin", "review_date"], ["n_reviews", "rating_sum"])
     return cur.select(
         "product_asin",
         "review_date",
@@ -60,21 +62,22 @@ def read_review_bursts(spark: SparkSession, state_dir: str, gap_days: int = 7, m
     They are read from the state that ``update_daily_rating_trend`` keeps. A late review
     updates its day, so it can begin or lengthen a burst or join two, whenever it arrives.
     """
-    cur = read_latest(spark, f"{state_dir}/changes", ["product_asin", "review_date"], ["n_reviews", "rating_sum"])
+    cur = read_total(spark, f"{state_dir}/sums", ["product_asin", "review_date"], ["n_reviews", "rating_sum"])
     return review_bursts(cur, gap_days, min_reviews)
 
 
 def reviewer_state(reviews: DataFrame) -> DataFrame:
-    """Streaming per (product, customer) review count."""
+    """Per (product, customer) review count."""
     return reviews.groupBy("product_asin", "customer_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def update_top_reviewers(spark: SparkSession, source_dir: str, state_dir: str) -> None:
     """Fold every review file available in ``source_dir`` into the reviewer counts."""
     run_available(
-        reviewer_state(review_stream(spark, source_dir)),
-        f"{state_dir}/changes",
-        f"{state_dir}/checkpoint",
+        review_stream(spark, source_dir),
+        f"{state_dir}/sums",
+        f"{state_dir}/sums-checkpoint",
+        lambda batch, _: reviewer_state(batch),
     )
 
 
@@ -84,5 +87,5 @@ def read_top_reviewers(spark: SparkSession, state_dir: str, products: DataFrame,
     The batch report's first step is the same per (product, customer) count,
     so it continues from the streamed counts.
     """
-    cur = read_latest(spark, f"{state_dir}/changes", ["product_asin", "customer_id"], ["n"])
+    cur = read_total(spark, f"{state_dir}/sums", ["product_asin", "customer_id"], ["n"])
     return top_reviewers_by_group(products, cur, k, count_col="n")

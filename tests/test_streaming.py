@@ -14,6 +14,7 @@ from shelfwise.operators import reports as R
 from shelfwise.operators.patterns import review_bursts
 from shelfwise.plans.ingest import ingest
 from shelfwise.schema import REVIEWS
+from shelfwise.sinks.versioned import committed_batches
 from shelfwise.sources.catalog import load_catalog
 from shelfwise.sources.dump import read_dump_lines
 from shelfwise.streaming import alerts
@@ -69,6 +70,28 @@ def test_alerts_are_raised_once_over_a_restart(spark, scratch):
         alerts.update_rating_alerts(spark, source, state, k=2)
 
 
+def _made_up_reviews(spark, days, start=0):
+    """Made-up reviews of one product, ``days`` after New Year, numbered from ``start``."""
+    rows = [(start + i, "p", f"c{i % 2}", 4, dt.date(2001, 1, 1) + dt.timedelta(days=d), 0, 0) for i, d in enumerate(days)]
+    return spark.createDataFrame(rows, REVIEWS)
+
+
+def _feed(spark, scratch, update, arrivals):
+    """Feed each arrival as two files; returns the state folder and how many batches were taken."""
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    for i, days in enumerate(arrivals):
+        for half in (0, 1):
+            _arrive(_made_up_reviews(spark, days[half::2], start=100 * i + 50 * half), source, 2 * i + half, scratch)
+        update(spark, source, state)
+    return state, len(committed_batches(spark, f"{state}/sums/_commits"))
+
+
+def test_reviewer_counts_take_files_that_arrive_together_at_once(spark, scratch):
+    state, batches = _feed(spark, scratch, SR.update_top_reviewers, [[0, 1, 2, 3, 4, 5], [6, 7]])
+    products = spark.createDataFrame([("p", "Book")], "asin string, group_name string")
+    assert batches == 2 and [tuple(r) for r in SR.read_top_reviewers(spark, state, products).collect()] == [("Book", 1, "c0", 6), ("Book", 2, "c1", 2)]
+
+
 def test_dump_stream_equals_full_load(spark, small_dir, scratch):
     lines = read_dump_lines(spark, f"{small_dir}/dump_lines.parquet")
     names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
