@@ -2,66 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from shelfwise.functions.numeric import rounded_mean
+from shelfwise.sinks.versioned import committed_batches
 from shelfwise.streaming.changelog import read_all, run_available
 from shelfwise.streaming.reports import review_stream
 
-ALERTS = "product_asin string, review_id bigint, review_date date, recent_rating decimal(3,2), earlier_rating decimal(3,2)"
-# The latest ratings as one digit each, the sum and number of those before them, whether they were low, and the last review.
-STATE = "latest string, earlier_sum bigint, earlier_n bigint, low boolean, last_id bigint"
-
-
-def _mean(total: int, n: int) -> Decimal:
-    """The exact mean rounded to 2 decimals, halves up."""
-    return Decimal((200 * total + n) // (2 * n)) / 100
-
-
-def _follow(k: int, drop: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest, total, n, low, last = state.get if state.exists else ("", 0, 0, False, None)
-        rows = pd.concat(list(batches)).sort_values("review_id")
-        if last is not None and len(rows) and rows["review_id"].iloc[0] <= last:
-            raise ValueError(f"reviews of {key[0]} arrived after later ones: {rows['review_id'].iloc[0]} after {last}")
-        alerts = []
-        for review_id, day, rating in zip(rows["review_id"], rows["review_date"], rows["rating"], strict=True):
-            latest += str(rating)
-            if len(latest) > k:
-                total, n, latest = total + int(latest[0]), n + 1, latest[1:]
-            recent = sum(map(int, latest))
-            was_low, low = low, n >= k and recent * n + drop * k * n <= total * k
-            if low and not was_low:
-                alerts.append((key[0], review_id, day, _mean(recent, k), _mean(total, n)))
-            last = int(review_id)
-        state.update((latest, total, n, low, last))
-        yield pd.DataFrame(alerts, columns=["product_asin", "review_id", "review_date", "recent_rating", "earlier_rating"])
+# What is kept of a product's last reviews: their ratings, and the sum and number of all its ratings up to each.
+LAST = "product_asin string, review_id bigint, rating smallint, total bigint, n bigint"
 
-    return follow
 
-
-def rating_drops(reviews: DataFrame, k: int = 10, drop: int = 1) -> DataFrame:
-    """A stream of alerts over a stream of reviews.
+def rating_drops(reviews: DataFrame, last: DataFrame, k: int = 10, drop: int = 1) -> DataFrame:
+    """Alerts over newly arrived ``reviews``, and what the next arrival needs to know of them.
 
     At each review, a product is low if it has at least ``k`` ratings before its last ``k``, and the mean of the last ``k`` is at
     least ``drop`` below the mean of all before them. An alert is raised when a product becomes low. ``review_id`` gives the order; a
-    review that arrives after a later one of its product fails the stream. The state of a product is ``k`` digits and a few
-    numbers, however many reviews it has.
+    review that arrives after a later one of its product fails the job.
+
+    ``last`` holds at least the last ``k`` reviews of each product from earlier arrivals, as returned then: the rows
+    with ``is_last``. Rows with ``is_alert`` are the alerts.
     """
-    rated = reviews.select("product_asin", "review_id", "review_date", "rating")
-    return rated.groupBy("product_asin").applyInPandasWithState(_follow(k, drop), ALERTS, STATE, "update", GroupStateTimeout.NoTimeout)
+    new = reviews.select("product_asin", "review_id", "rating", "review_date", F.lit(False).alias("known"))
+    rows = new.unionByName(last.withColumn("known", F.lit(True)), allowMissingColumns=True)
+    order = Window.partitionBy("product_asin").orderBy("review_id", "known", "rating")
+    so_far, latest = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1 - k, 0)
+    added = F.when(~F.col("known"), F.col("rating"))
+    rows = rows.select(
+        "product_asin", "review_id", "rating", "review_date", "known",
+        (F.coalesce(F.max("total").over(so_far), F.lit(0)) + F.coalesce(F.sum(added).over(so_far), F.lit(0))).alias("total"),
+        (F.coalesce(F.max("n").over(so_far), F.lit(0)) + F.count(added).over(so_far)).alias("n"),
+        F.sum("rating").over(latest).alias("recent"),
+        F.lead(F.lit(True), k).over(order).isNull().alias("is_last"),
+        (F.col("known") & ~F.lag("known", 1, True).over(order)).alias("late"),
+    )
+    earlier, n = F.col("total") - F.col("recent"), F.col("n") - k
+    text = F.concat(F.lit("reviews of "), "product_asin", F.lit(" arrived after later ones: one came before "), F.col("review_id").cast("string"))
+    low = F.when(F.col("late"), F.raise_error(text).cast("boolean")).otherwise((n >= k) & (F.col("recent") * n + drop * k * n <= earlier * k))
+    rows = rows.withColumn("low", low)
+    rows = rows.withColumn("is_alert", F.col("low") & ~F.lag("low", 1, False).over(order)).where(~F.col("known") & (F.col("is_alert") | F.col("is_last")))
+    means = rounded_mean(F.col("recent"), F.lit(k), 3).alias("recent_rating"), rounded_mean(earlier, n, 3).alias("earlier_rating")
+    return rows.select("product_asin", "review_id", "review_date", "rating", "total", "n", *means, "is_alert", "is_last")
 
 
 def update_rating_alerts(spark: SparkSession, source_dir: str, state_dir: str, k: int = 10, drop: int = 1) -> None:
     """Follow every review file available in ``source_dir``; files that arrive together are taken together."""
-    reviews = review_stream(spark, source_dir, files_per_batch=1_000_000)
-    run_available(rating_drops(reviews, k, drop), f"{state_dir}/changes", f"{state_dir}/checkpoint")
+    target = f"{state_dir}/followed"
+
+    def follow(batch: DataFrame, batch_id: int) -> DataFrame:
+        session = batch.sparkSession
+        last = session.createDataFrame([], LAST)
+        if any(b < batch_id for b in committed_batches(session, f"{target}/_commits")):
+            before = read_all(session, target).where((F.col("batch_id") < batch_id) & F.col("is_last"))
+            last = before.select(*last.columns)
+        return rating_drops(batch, last, k, drop)
+
+    run_available(review_stream(spark, source_dir), target, f"{state_dir}/followed-checkpoint", follow)
 
 
 def read_rating_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every alert raised so far, once."""
-    return read_all(spark, f"{state_dir}/changes").drop("batch_id")
+    alerts = read_all(spark, f"{state_dir}/followed").where("is_alert")
+    return alerts.select("product_asin", "review_id", "review_date", "recent_rating", "earlier_rating")
