@@ -92,6 +92,12 @@ def test_reviewer_counts_take_files_that_arrive_together_at_once(spark, scratch)
     assert batches == 2 and [tuple(r) for r in SR.read_top_reviewers(spark, state, products).collect()] == [("Book", 1, "c0", 6), ("Book", 2, "c1", 2)]
 
 
+def test_late_review_joins_two_bursts(spark, scratch):
+    state, batches = _feed(spark, scratch, SR.update_daily_rating_trend, [[0, 3, 6, 20, 23, 26], [13, 13]])
+    bursts = [(str(r.start_date), str(r.end_date), r.n_reviews) for r in SR.read_review_bursts(spark, state).collect()]
+    assert batches == 2 and bursts == [("2001-01-01", "2001-01-27", 8)]
+
+
 def test_dump_stream_equals_full_load(spark, small_dir, scratch):
     lines = read_dump_lines(spark, f"{small_dir}/dump_lines.parquet")
     names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
