@@ -98,6 +98,12 @@ def test_late_review_joins_two_bursts(spark, scratch):
     assert batches == 2 and bursts == [("2001-01-01", "2001-01-27", 8)]
 
 
+def test_late_reviews_are_added_to_their_days(spark, scratch):
+    state, batches = _feed(spark, scratch, SR.update_daily_rating_trend, [[0, 0, 1, 1], [0, 2]])
+    days = sorted((str(r.review_date), r.n_reviews) for r in SR.read_daily_rating_trend(spark, state).collect())
+    assert batches == 2 and days == [("2001-01-01", 3), ("2001-01-02", 2), ("2001-01-03", 1)]
+
+
 def test_dump_stream_equals_full_load(spark, small_dir, scratch):
     lines = read_dump_lines(spark, f"{small_dir}/dump_lines.parquet")
     names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
