@@ -15,6 +15,9 @@ from shelfwise.functions.numeric import rounded_mean
 from shelfwise.plans.joins import HOT_SHARE, broadcast_if_small, hot_keys, salted_join
 from shelfwise.session import checkpoint_base, materialize
 
+# Rows of the membership table that one task takes.
+MEMBERSHIPS_PER_TASK = 100_000
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Checkpoint a small round result (category forest) in the checkpoint folder."""
@@ -117,7 +120,8 @@ def category_subtree_totals(
     product: reviews are summed per product, products are deduplicated per
     (category, product), and only then joined. Root categories are members of
     almost every product, so the (category, member) table, bounded by the
-    taxonomy, is broadcast after a size check.
+    taxonomy, is broadcast after a size check. Products are dealt to more tasks
+    the more memberships there are, so that no task has to hold many.
     """
     clo = closure if closure is not None else category_ancestor_closure(hierarchy)
     cats = categories.select(F.col("category_id").cast("long").alias("category_id")).distinct()
@@ -127,9 +131,10 @@ def category_subtree_totals(
     ).join(cats, "category_id", "left_semi").unionByName(
         cats.select("category_id", F.col("category_id").alias("member_id"))
     )
+    tasks = product_category.count() // MEMBERSHIPS_PER_TASK + 1
     members = product_category.select(
         "product_asin", F.col("category_id").cast("long").alias("member_id")
-    ).distinct()
+    ).repartition(tasks, "product_asin")
     in_subtree = (
         members.join(broadcast_if_small(subtree), "member_id").select("category_id", "product_asin").distinct()
     )

@@ -84,3 +84,18 @@ def test_estimates_within_bounds(spark, data_root):
         for c, k in counts.items():
             if k >= tenth + 0.002 * n:
                 assert c in top[g]
+
+
+def test_subtree_totals_deal_products_to_more_tasks_as_they_grow(spark, monkeypatch, capsys):
+    from shelfwise.operators import graph
+
+    monkeypatch.setattr(graph, "MEMBERSHIPS_PER_TASK", 4)
+    # Made-up catalog: category 1 holds 2; every product is in both, and one is listed twice.
+    closure = spark.createDataFrame([(1, 2, 1)], "ancestor_category_id long, descendant_category_id long, distance int")
+    members = spark.createDataFrame([(f"p{i}", c) for i in range(10) for c in (1, 2)] + [("p0", 2)], "product_asin string, category_id long")
+    reviews = spark.createDataFrame([(f"p{i}", 5, i) for i in range(10)], "product_asin string, rating int, helpful int")
+    categories = spark.createDataFrame([(1,), (2,)], "category_id long")
+    got = graph.category_subtree_totals(categories, closure, members, reviews, closure=closure)
+    got.explain()
+    assert "hashpartitioning(product_asin" in (plan := capsys.readouterr().out) and ", 6), REPARTITION_BY_NUM" in plan
+    assert sorted(tuple(r)[:3] for r in got.collect()) == [(1, 45, 10), (2, 45, 10)]
