@@ -7,6 +7,8 @@ twice; working in integer hundredths cannot.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,6 @@ def rounded_mean(total: Column, count: Column, precision: int = 20) -> Column:
     """
     s = total.cast("long")
     n = count.cast("long")
-    mag = F.abs(s) * 200 + n
-    d = n * 2
-    exact = (mag - F.pmod(mag, d)).cast("decimal(38,0)") / d.cast("decimal(38,0)")
-    hundredths = exact.cast("decimal(38,0)")
+    hundredths = F.call_function("div", F.abs(s) * 200 + n, n * 2)
     signed = F.when(s < 0, -hundredths).otherwise(hundredths)
-    return F.when(n > 0, (signed / 100).cast(f"decimal({precision},2)"))
+    return F.when(n > 0, (signed.cast("decimal(19,0)") * F.lit(Decimal("0.01"))).cast(f"decimal({precision},2)"))

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from shelfwise import jobs
+from shelfwise.functions.numeric import rounded_mean
 from shelfwise.operators import graph, lookup, reports
 
 TABLES = ["products", "reviews", "categories", "category_hierarchy", "related_products", "product_category"]
@@ -65,3 +66,11 @@ def test_title_search_escapes_and_case(spark, data_root):
     upper = {tuple(r) for r in lookup.find_by_title(products, "SOL").collect()}
     assert lower == upper and lower
     assert lookup.title_pattern(r"50\% off\x") == r"%50\% off" + "x%"
+
+
+def test_means_round_halves_away_from_zero_without_decimal_division(spark):
+    rows = [(1, 200, "0.01"), (-1, 200, "-0.01"), (1, 201, "0.00"), (10, 4, "2.50"), (9 * 10**15, 7, "1285714285714285.71"), (5, 0, None), (None, 2, None)]
+    sums = spark.createDataFrame([r[:2] for r in rows], "total long, n long")
+    means = sums.select(rounded_mean(sums.total, sums.n))
+    assert [r[0] for r in means.collect()] == [w and decimal.Decimal(w) for *_, w in rows]
+    assert " / " not in means._jdf.queryExecution().optimizedPlan().toString()
