@@ -16,7 +16,7 @@ from shelfwise.functions.numeric import rounded_mean
 from shelfwise.operators.patterns import review_bursts
 from shelfwise.operators.reports import top_reviewers_by_group
 from shelfwise.schema import REVIEWS
-from shelfwise.streaming.changelog import read_total, run_available
+from shelfwise.streaming.changelog import read_all, read_total, run_available
 
 
 def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1_000_000) -> DataFrame:
@@ -61,9 +61,10 @@ def read_review_bursts(spark: SparkSession, state_dir: str, gap_days: int = 7, m
 
     They are read from the state that ``update_daily_rating_trend`` keeps. A late review
     updates its day, so it can begin or lengthen a burst or join two, whenever it arrives.
+    The sums of each batch go into bursts as they are, since adding them up by day first would
+    move and sort them once more.
     """
-    cur = read_total(spark, f"{state_dir}/sums", ["product_asin", "review_date"], ["n_reviews", "rating_sum"])
-    return review_bursts(cur, gap_days, min_reviews)
+    return review_bursts(read_all(spark, f"{state_dir}/sums"), gap_days, min_reviews)
 
 
 def reviewer_state(reviews: DataFrame) -> DataFrame:

@@ -98,6 +98,12 @@ def test_late_review_joins_two_bursts(spark, scratch):
     assert batches == 2 and bursts == [("2001-01-01", "2001-01-27", 8)]
 
 
+def test_bursts_move_the_sums_of_all_batches_once(spark, scratch, capsys):
+    state, _ = _feed(spark, scratch, SR.update_daily_rating_trend, [[0, 3], [3, 6]])
+    SR.read_review_bursts(spark, state).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_late_reviews_are_added_to_their_days(spark, scratch):
     state, batches = _feed(spark, scratch, SR.update_daily_rating_trend, [[0, 0, 1, 1], [0, 2]])
     days = sorted((str(r.review_date), r.n_reviews) for r in SR.read_daily_rating_trend(spark, state).collect())
